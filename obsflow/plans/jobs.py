@@ -18,8 +18,13 @@ from obsflow.functions.payload import json_text
 from obsflow.operators import aggregates as agg
 from obsflow.operators import changes, filters, ordering, projections, quality
 from obsflow.operators import periods as per
-from obsflow.plans import loads, reports
-from obsflow.session import new_database, prepare
+from obsflow.functions.scalar import like_pattern
+from obsflow.plans import loads, reports, rollover
+from obsflow.plans.rollover import MonthCatalog
+from obsflow.presets import TELEM_CHANNEL, USER_LOG_CHANNEL
+from obsflow.schema import RAW_TELEM, RAW_USER_LOG
+from obsflow.session import new_database, prepare, workspace
+from obsflow.streaming import feeds, route, stateful
 from obsflow.sources.store import INIT_BATCH, LOG_STORE, TELEM_STORE, MonthlyStore
 from obsflow.sources.tables import Tables, scan_raw
 
@@ -431,3 +436,169 @@ def existing_months_only(spark: SparkSession, data_dir: str) -> DataFrame:
     listed = t.month_catalog().where(F.col("table_name") == "telem_stored").select("month")
     return quality.existing_months_only(t.telem(), listed)
 
+
+
+# --- month catalog and retention ----------------------------------------------------
+
+ROLLOVER_AS_OF = "2025-01-15"
+ENSURE_AS_OF = "2025-02-10"
+SCHEDULE_RUNS = ("2024-10-01", "2024-11-01", "2024-12-01", "2025-01-01", "2025-02-01")
+
+
+def _catalog_with_stores(spark: SparkSession, t: Tables, purpose: str, with_rows: bool = True) -> MonthCatalog:
+    """The catalog installed over fresh stores: curated rows loaded, listed months created."""
+    db = new_database(spark, purpose)
+    stores = {
+        "telem_stored": MonthlyStore(spark, f"{db}.telem_stored", TELEM_STORE).create(),
+        "user_log_stored": MonthlyStore(spark, f"{db}.user_log_stored", LOG_STORE).create(),
+        "test_telem_stored": MonthlyStore(spark, f"{db}.test_telem_stored", TELEM_STORE).create(),
+    }
+    if with_rows:
+        loads.adopt(spark, t.telem_stored(), stores["telem_stored"].table, TELEM_STORE)
+        loads.adopt(spark, t.user_log_stored(), stores["user_log_stored"].table, LOG_STORE)
+    return MonthCatalog(spark, f"{db}.month_catalog", stores).install(t.month_catalog())
+
+
+def monthly_rollover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One run of the monthly routine for every stored table; returns its actions."""
+    cat = _catalog_with_stores(spark, _tables(spark, data_dir), "rollover")
+    return cat.run(ROLLOVER_AS_OF)
+
+
+def monthly_rollover_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly routine with catch-up: every month older than the previous one is expired."""
+    cat = _catalog_with_stores(spark, _tables(spark, data_dir), "catch_up")
+    return cat.run(ROLLOVER_AS_OF, catch_up=True)
+
+
+def ensure_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current and next months created where missing; returns the months created."""
+    cat = _catalog_with_stores(spark, _tables(spark, data_dir), "ensure", with_rows=False)
+    actions = rollover.plan_rollover(cat.read(), ENSURE_AS_OF).where(F.col("action") == "created").checkpoint()
+    cat.apply(actions, ENSURE_AS_OF)
+    return actions
+
+
+def expire_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The month two before the current one dropped from every table; returns the months dropped."""
+    cat = _catalog_with_stores(spark, _tables(spark, data_dir), "expire")
+    actions = rollover.plan_rollover(cat.read(), ROLLOVER_AS_OF).where(F.col("action") == "dropped").checkpoint()
+    cat.apply(actions, ROLLOVER_AS_OF)
+    return actions
+
+
+def rollover_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalog after replaying the routine on the first of each month, with creation dates."""
+    cat = _catalog_with_stores(spark, _tables(spark, data_dir), "schedule", with_rows=False)
+    created = {}
+    for as_of in SCHEDULE_RUNS:
+        actions = cat.run(as_of)
+        for r in actions.where(F.col("action") == "created").collect():
+            created[(r["table_name"], r["month"])] = as_of
+    dates = spark.createDataFrame([(k[0], k[1], v) for k, v in created.items()],
+                                  "table_name string, month string, created_at string")
+    listed = cat.read().select("table_name", "month").distinct()
+    return listed.join(dates, ["table_name", "month"], "left").select(
+        "table_name", "month", F.col("created_at").cast("date").alias("created_at"))
+
+
+def partition_name_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalog rows whose physical name matches the legacy pattern ``partition_%``."""
+    cat = _tables(spark, data_dir).month_catalog()
+    return cat.where(like_pattern(F.col("partition_name"), "partition_%")).select(
+        "table_name", "month", "partition_name")
+
+
+def month_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Months of each stored table, listed or holding rows, with counts and time bounds."""
+    t = _tables(spark, data_dir)
+    return rollover.month_inventory(t.month_catalog(), {"telem_stored": t.telem_stored(),
+                                                        "user_log_stored": t.user_log_stored()})
+
+
+def truncate_user_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The curated log store emptied with its months kept; rows left per listed month."""
+    t = _tables(spark, data_dir)
+    cat = _catalog_with_stores(spark, t, "truncate")
+    store = cat.stores["user_log_stored"]
+    store.truncate()
+    months = spark.createDataFrame([(m,) for m in store.months()], "month string")
+    listed = cat.read().where(F.col("table_name") == "user_log_stored").select("month").distinct()
+    counts = store.read_with_month().groupBy("month").agg(F.count(F.lit(1)).alias("row_count"))
+    return (listed.join(months, "month", "left_semi").join(counts, "month", "left")
+            .select("month", F.coalesce("row_count", F.lit(0)).cast("bigint").alias("row_count")))
+
+
+# --- change feeds -------------------------------------------------------------------
+
+def feed_telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One change message per row the telemetry backfill stores, read back from the feed."""
+    t = _tables(spark, data_dir)
+    db = new_database(spark, "feed_telem")
+    store = MonthlyStore(spark, f"{db}.telem_stored", TELEM_STORE).create()
+    label = loads.backfill_telemetry(t.telem(), store, BACKFILL_START, BACKFILL_END, batch=INIT_BATCH)
+    feeds.publish_batch(store, label, f"{db}.telem_feed", TELEM_CHANNEL)
+    return feeds.read_feed(spark, f"{db}.telem_feed")
+
+
+def feed_user_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One change message per row the log backfill stores, read back from the feed."""
+    t = _tables(spark, data_dir)
+    db = new_database(spark, "feed_log")
+    store = MonthlyStore(spark, f"{db}.user_log_stored", LOG_STORE).create()
+    label = loads.backfill_user_log(t.user_log(), store, LOG_SINCE, batch=INIT_BATCH,
+                                    rejected=f"{db}.user_log_rejected")
+    feeds.publish_batch(store, label, f"{db}.user_log_feed", USER_LOG_CHANNEL)
+    return feeds.read_feed(spark, f"{db}.user_log_feed")
+
+
+# --- streams --------------------------------------------------------------------------
+
+def _telem_stream(spark: SparkSession, t: Tables) -> DataFrame:
+    return route.read_stream(spark, t.data_dir, RAW_TELEM, glob="telem.parquet")
+
+
+def route_telemetry_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw telemetry streamed into the existing months of a curated store; the stored rows."""
+    t = _tables(spark, data_dir)
+    db = new_database(spark, "route_telem")
+    store = MonthlyStore(spark, f"{db}.telem_stored", TELEM_STORE).create()
+    listed = [r[0] for r in t.month_catalog().where(F.col("table_name") == "telem_stored")
+              .select("month").distinct().collect()]
+    store.add_months(listed)
+    route.route_telemetry(_telem_stream(spark, t), store, f"{workspace(spark, 'route_telem')}/checkpoint",
+                          f"{db}.telem_feed", f"{db}.telem_rejected")
+    return store.read_with_month()
+
+
+def route_user_log_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw log entries streamed into the existing months of the curated log store; the rows it added."""
+    t = _tables(spark, data_dir)
+    db = new_database(spark, "route_log")
+    store = loads.adopt(spark, t.user_log_stored(), f"{db}.user_log_stored", LOG_STORE)
+    listed = [r[0] for r in t.month_catalog().where(F.col("table_name") == "user_log_stored")
+              .select("month").distinct().collect()]
+    store.add_months(listed)
+    stream = route.read_stream(spark, t.data_dir, RAW_USER_LOG, glob="user_log.parquet")
+    route.route_user_log(stream, store, f"{workspace(spark, 'route_log')}/checkpoint",
+                         f"{db}.user_log_feed", f"{db}.user_log_rejected")
+    return store.read(with_partition=True).where(F.col("batch").startswith("stream-")).select(
+        *LOG_STORE.names, "month")
+
+
+def stream_device_month_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running counts per device and month kept by a stream over raw telemetry; the final table."""
+    t = _tables(spark, data_dir)
+    db = new_database(spark, "stream_counts")
+    stateful.write_running_counts(_telem_stream(spark, t), f"{db}.device_month_counts",
+                                  f"{workspace(spark, 'stream_counts')}/checkpoint")
+    return spark.table(f"{db}.device_month_counts")
+
+
+def stream_dedupe_telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw telemetry streamed with later copies removed; the rows passed on."""
+    t = _tables(spark, data_dir)
+    db = new_database(spark, "stream_dedupe")
+    stateful.write_first_arrivals(_telem_stream(spark, t), f"{db}.telem_first",
+                                  f"{workspace(spark, 'stream_dedupe')}/checkpoint")
+    return spark.table(f"{db}.telem_first").drop("epoch")

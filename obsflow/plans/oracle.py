@@ -295,6 +295,19 @@ FROM listed l FULL OUTER JOIN counts c ON l.table_name = c.table_name AND l.mont
 TRUNCATE_USER_LOG = """SELECT DISTINCT month, 0::BIGINT AS row_count FROM month_catalog
 WHERE table_name = 'user_log_stored'"""
 
+ROUTE_TELEMETRY_STREAM = f"""SELECT ts, device, msg, ec, {_MONTH} AS month FROM telem
+WHERE ts IS NOT NULL AND {_LIVE_RULES}
+  AND {_MONTH} IN (SELECT month FROM month_catalog WHERE table_name = 'telem_stored')
+  AND coalesce(length(device) <= 50, true) AND coalesce(length(ec) <= 20, true)"""
+ROUTE_USER_LOG_STREAM = f"""WITH c AS (SELECT ts, device, ec, msg FROM user_log
+  WHERE ts IS NOT NULL AND ec = 'user_log'
+    AND {_MONTH} IN (SELECT month FROM month_catalog WHERE table_name = 'user_log_stored'))
+SELECT ts, device, ec, msg, {_MONTH} AS month FROM c
+WHERE ts NOT IN (SELECT ts FROM user_log_stored)
+  AND ts IN (SELECT ts FROM c GROUP BY ts HAVING count(*) = 1)"""
+STREAM_DEVICE_MONTH_COUNTS = f"SELECT device, {_MONTH} AS month, count(*) AS rows FROM telem GROUP BY ALL"
+STREAM_DEDUPE_TELEMETRY = "SELECT ts, device, msg, ec, min(recv) AS recv FROM telem GROUP BY ts, device, msg, ec"
+
 # Query name -> statement.
 STATEMENTS = {
     "telemetry_report": TELEMETRY_REPORT,
@@ -354,4 +367,8 @@ STATEMENTS = {
     "partition_name_match": PARTITION_NAME_MATCH,
     "month_inventory": MONTH_INVENTORY,
     "truncate_user_log": TRUNCATE_USER_LOG,
+    "route_telemetry_stream": ROUTE_TELEMETRY_STREAM,
+    "route_user_log_stream": ROUTE_USER_LOG_STREAM,
+    "stream_device_month_counts": STREAM_DEVICE_MONTH_COUNTS,
+    "stream_dedupe_telemetry": STREAM_DEDUPE_TELEMETRY,
 }
