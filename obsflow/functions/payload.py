@@ -27,7 +27,12 @@ def _wrapped(msg: Column) -> Column:
 
 
 def _only_element(arr: Column) -> Column:
-    return F.when(F.size(arr) == 1, arr.getItem(0))
+    """The array's element when it has exactly one, else NULL.
+
+    The parsed array is bound once in a lambda: referring to it twice in a
+    CASE expression would parse the payload twice.
+    """
+    return F.get(F.transform(F.array(arr), lambda a: F.when(F.size(a) == 1, F.get(a, 0))), 0)
 
 
 def paths_schema(paths: Iterable[Sequence[str]]) -> StructType:
