@@ -16,6 +16,7 @@ from obsflow.operators.periods import observing_periods, observing_sessions, per
 from obsflow.operators.projections import (comments_only, drop_empty_telemetry, project_comments,
                                            project_fields, project_observers, project_telemetry)
 from obsflow.presets import COMBINED_COLUMNS, LOG_COLUMNS, REPORT_COLUMNS, USER_LOG_EC
+from obsflow.session import shared_root
 
 Bound = str | dt.datetime | dt.date
 
@@ -42,13 +43,16 @@ def observing_report(telem: DataFrame, month_rows: DataFrame, mode: str = "heart
     ends closed by default, so shared boundaries repeat); ``mode="session"`` runs
     from a switch to observing until the next switch away (half-open).
     """
+    # Periods are one row per observer heartbeat of one month; they are
+    # checkpointed so the bin-width probe and the join do not derive them twice.
+    shared_root(telem.sparkSession)
     if mode == "heartbeat":
-        periods = observing_periods(month_rows)
+        periods = observing_periods(month_rows).checkpoint()
         inside = period_join(telem, periods, "observing_start", "observing_end", closed or "both")
     elif mode == "session":
         if month_end is None:
             raise ValueError("session mode needs month_end")
-        sessions = observing_sessions(month_rows, month_end)
+        sessions = observing_sessions(month_rows, month_end).checkpoint()
         inside = period_join(telem, sessions, "session_start", "session_end", closed or "left")
     else:
         raise ValueError(f"unknown mode {mode!r}")

@@ -28,12 +28,24 @@ def check_schema(found: StructType, wanted: StructType, where: str) -> None:
                              f"expected {field.dataType.simpleString()}")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin the rows when a scan yields fewer partitions than the session has cores.
+
+    A table stored as one large row group is read by one task, and all per-row
+    work fused into that scan (payload parsing, filters, writes) would run on one
+    core. Large tables split into many more partitions than cores, so this never
+    adds a shuffle there. Filters and column pruning still reach the scan.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def read_declared(spark: SparkSession, path: str, wanted: StructType, columns: tuple[str, ...] | None = None,
                   check: bool = True) -> DataFrame:
     """Read Parquet with a declared schema; ``columns`` picks and orders the output."""
     if check:
         check_schema(spark.read.parquet(path).schema, wanted, path)
-    df = spark.read.schema(wanted).parquet(path)
+    df = spread(spark.read.schema(wanted).parquet(path))
     return df.select(*(columns or wanted.fieldNames()))
 
 

@@ -21,6 +21,7 @@ from obsflow.functions.timefmt import month_label
 from obsflow.operators.filters import allow_list, within_limits
 from obsflow.presets import LIVE_RULES, TELEM_CHANNEL, TELEM_LIMITS, USER_LOG_CHANNEL, USER_LOG_EC, Rule
 from obsflow.sources.store import MonthlyStore, write_side_table
+from obsflow.sources.tables import spread
 from obsflow.streaming.feeds import publish_batch
 
 
@@ -62,11 +63,13 @@ def route_telemetry(stream: DataFrame, store: MonthlyStore, checkpoint: str, fee
     def each_batch(batch: DataFrame, epoch_id: int) -> None:
         label = stream_label(checkpoint, epoch_id)
         months = store.months()
-        rows = (batch.where(F.col("ts").isNotNull() & allow_list(rules))
-                .withColumn("month", month_label(F.col("ts"))).where(F.col("month").isin(months)))
+        rows = (spread(batch).where(F.col("ts").isNotNull() & allow_list(rules))
+                .withColumn("month", month_label(F.col("ts"))).where(F.col("month").isin(months))
+                .persist())
         fits = within_limits(limits)
         write_side_table(rows.where(~fits), rejected_table, label)
-        store.write(rows.where(fits), label, on_missing="skip")
+        store.write(rows.where(fits), label, on_missing="create")
+        rows.unpersist()
         publish_batch(store, label, feed_table, TELEM_CHANNEL)
 
     writer = stream.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
@@ -89,7 +92,7 @@ def route_user_log(stream: DataFrame, store: MonthlyStore, checkpoint: str, feed
     def each_batch(batch: DataFrame, epoch_id: int) -> None:
         label = stream_label(checkpoint, epoch_id)
         months = store.months()
-        cand = (batch.where(F.col("ts").isNotNull() & (F.col("ec") == USER_LOG_EC))
+        cand = (spread(batch).where(F.col("ts").isNotNull() & (F.col("ec") == USER_LOG_EC))
                 .withColumn("month", month_label(F.col("ts"))).where(F.col("month").isin(months))
                 .select(*store.kind.names, "month"))
         touched = [r[0] for r in cand.select("month").distinct().collect()]
