@@ -37,9 +37,15 @@ def field_column(field: Field, parsed: Column) -> Column:
 
 
 def with_payload(df: DataFrame, fields: Sequence[Field], msg: str = "msg") -> DataFrame:
-    """Add one parsed payload struct covering every path of the fields."""
+    """Add one parsed payload struct covering every path of the fields.
+
+    The struct comes out of a one-row generator. A later filter on a payload
+    field then stays above the parse, instead of being pushed below it with a
+    second copy of the parse; filters on the envelope columns still reach the scan.
+    """
     paths = [p for f in fields for p in f.paths]
-    return df.withColumn(_PARSED, parse_fields(F.col(msg), paths))
+    parsed = parse_fields(F.col(msg), paths).alias(_PARSED)
+    return df.select("*", F.inline(F.array(F.struct(parsed))))
 
 
 def project_fields(df: DataFrame, fields: Sequence[Field] = REPORT_FIELDS, keep: Sequence[str] = ("ts",),

@@ -46,12 +46,14 @@ def build_session(master: str | None = None, app: str = "obsflow",
 def shared_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this setting names storage every executor can reach. When it is
-    unset (a local test session) a fresh folder is made and registered on the
-    session so later calls see the same one.
+    On a cluster this setting names storage every executor can reach, and it
+    must be set. In a local session where it is unset, a fresh folder is made
+    and registered on the session so later calls see the same one.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to shared storage before running store jobs")
         root = tempfile.mkdtemp(prefix="obsflow-")
         spark.conf.set("spark.checkpoint.dir", root)
         spark.sparkContext.setCheckpointDir(root)
