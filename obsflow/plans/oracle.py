@@ -308,6 +308,25 @@ WHERE ts NOT IN (SELECT ts FROM user_log_stored)
 STREAM_DEVICE_MONTH_COUNTS = f"SELECT device, {_MONTH} AS month, count(*) AS rows FROM telem GROUP BY ALL"
 STREAM_DEDUPE_TELEMETRY = "SELECT ts, device, msg, ec, min(recv) AS recv FROM telem GROUP BY ts, device, msg, ec"
 
+_SETTINGS = ("exptime", "emgain", "read_out_speed", "shutter_state", "roi")
+_CAMERA_READINGS = f"""SELECT DISTINCT device, ts, msg, {_f('exptime')} AS exptime, {_f('emGain')} AS emgain,
+  {_f('adcSpeed')} AS read_out_speed, {_f('shutter.state')} AS shutter_state,
+  {_f('roi.h')} || 'x' || {_f('roi.w')} AS roi
+FROM telem_stored WHERE device IN ('camsci1', 'camsci2') AND ec = 'telem_stdcam'"""
+
+
+def _same(c: str) -> str:
+    return (f"(r.{c} IS NOT DISTINCT FROM r.prev_{c} OR "
+            f"coalesce(TRY_CAST(r.{c} AS DOUBLE) = TRY_CAST(r.prev_{c} AS DOUBLE), false))")
+
+
+CAMERA_SETTING_CHANGES = f"""WITH c AS ({_CAMERA_READINGS}),
+r AS (SELECT *, row_number() OVER w AS i,
+  {", ".join(f"lag({c}) OVER w AS prev_{c}" for c in _SETTINGS)}
+  FROM c WINDOW w AS (PARTITION BY device ORDER BY ts, msg))
+SELECT device, ts, {", ".join(_SETTINGS)} FROM r
+WHERE i = 1 OR NOT ({" AND ".join(_same(c) for c in _SETTINGS)})"""
+
 # Query name -> statement.
 STATEMENTS = {
     "telemetry_report": TELEMETRY_REPORT,
@@ -350,6 +369,7 @@ STATEMENTS = {
     "payload_key_profile": PAYLOAD_KEY_PROFILE,
     "seeing_by_night": SEEING_BY_NIGHT,
     "preset_changes": PRESET_CHANGES,
+    "camera_setting_changes": CAMERA_SETTING_CHANGES,
     "heartbeat_gaps": HEARTBEAT_GAPS,
     "comment_context_asof": COMMENT_CONTEXT_ASOF,
     "late_arrivals": LATE_ARRIVALS,
