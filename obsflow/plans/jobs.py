@@ -602,3 +602,9 @@ def stream_dedupe_telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
     stateful.write_first_arrivals(_telem_stream(spark, t), f"{db}.telem_first",
                                   f"{workspace(spark, 'stream_dedupe')}/checkpoint")
     return spark.table(f"{db}.telem_first").drop("epoch")
+
+
+def night_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per observing night: telemetry volume, comments, targets, observers and median seeing."""
+    t = _tables(spark, data_dir)
+    return reports.night_summary(_stored_telem(t), _stored_log(t), t.active_observing())

@@ -327,6 +327,20 @@ r AS (SELECT *, row_number() OVER w AS i,
 SELECT device, ts, {", ".join(_SETTINGS)} FROM r
 WHERE i = 1 OR NOT ({" AND ".join(_same(c) for c in _SETTINGS)})"""
 
+_NIGHT_OF = "CAST((ts AT TIME ZONE 'UTC') - INTERVAL 12 HOUR AS DATE)"
+NIGHT_SUMMARY_COUNTS = f"""WITH v AS (SELECT {_NIGHT_OF} AS night, count(*) AS telemetry_rows FROM telem_stored
+    WHERE ts IS NOT NULL GROUP BY 1),
+c AS (SELECT {_NIGHT_OF} AS night, count(*) AS comments FROM user_log_stored
+    WHERE ts IS NOT NULL AND {_f('message')} IS NOT NULL GROUP BY 1),
+p AS (SELECT {_NIGHT_OF} AS night, count(DISTINCT {_f('obsName')}) AS targets,
+    count(DISTINCT {_f('observer')}) AS observers FROM active_observing WHERE ts IS NOT NULL GROUP BY 1),
+s AS (SELECT night, count(*) AS seeing_readings FROM ({_SEEING}) x GROUP BY 1),
+n AS (SELECT night FROM v UNION SELECT night FROM c UNION SELECT night FROM p UNION SELECT night FROM s)
+SELECT n.night, coalesce(telemetry_rows, 0) AS telemetry_rows, coalesce(comments, 0) AS comments,
+  coalesce(targets, 0) AS targets, coalesce(observers, 0) AS observers,
+  coalesce(seeing_readings, 0) AS seeing_readings
+FROM n LEFT JOIN v USING (night) LEFT JOIN c USING (night) LEFT JOIN p USING (night) LEFT JOIN s USING (night)"""
+
 # Query name -> statement.
 STATEMENTS = {
     "telemetry_report": TELEMETRY_REPORT,

@@ -8,8 +8,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from obsflow.functions.timefmt import format_timestamp, month_bounds
-from obsflow.operators.aggregates import first_per_key
+from obsflow.functions.payload import json_text
+from obsflow.functions.timefmt import format_timestamp, month_bounds, night_of
+from obsflow.operators.aggregates import first_per_key, seeing_readings
 from obsflow.operators.filters import filter_event_code, filter_recent, filter_time_range
 from obsflow.operators.ordering import time_rank
 from obsflow.operators.periods import observing_periods, observing_sessions, period_join
@@ -120,3 +121,31 @@ def recent_user_logs(raw_log: DataFrame, as_of: Bound | None = None, days: int =
 def user_log_between(stored_log: DataFrame, start: Bound, end: Bound) -> DataFrame:
     """Curated log rows in a closed time range."""
     return filter_time_range(stored_log, start, end)
+
+
+def night_summary(telem: DataFrame, log: DataFrame, active: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """One row per observing night (UTC noon to noon, named by its evening date).
+
+    Columns: telemetry rows, operator comments (entries with a ``message``),
+    distinct targets and observers in the observer status, and the corrected
+    seeing's reading count and approximate median. Each source is aggregated
+    per night on its own (partial aggregation before the shuffle), and the
+    one-row-per-night results are joined, so no source is gathered whole.
+    """
+    volume = (telem.where(F.col("ts").isNotNull()).groupBy(night_of(F.col("ts")).alias("night"))
+              .agg(F.count(F.lit(1)).alias("telemetry_rows")))
+    comments = (log.where(F.col("ts").isNotNull() & json_text(F.col("msg"), "message").isNotNull())
+                .groupBy(night_of(F.col("ts")).alias("night")).agg(F.count(F.lit(1)).alias("comments")))
+    people = (active.where(F.col("ts").isNotNull())
+              .select(night_of(F.col("ts")).alias("night"), json_text(F.col("msg"), "obsName").alias("target"),
+                      json_text(F.col("msg"), "observer").alias("observer")))
+    targets = people.groupBy("night").agg(F.count_distinct("target").alias("targets"),
+                                          F.count_distinct("observer").alias("observers"))
+    seeing = seeing_readings(telem).groupBy("night").agg(
+        F.count(F.lit(1)).alias("seeing_readings"), F.percentile_approx("fwhm", 0.5, accuracy).alias("seeing_p50"))
+    out = volume.join(comments, "night", "full_outer").join(targets, "night", "full_outer") \
+        .join(seeing, "night", "full_outer")
+    return out.select("night",
+                      *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
+                        for c in ("telemetry_rows", "comments", "targets", "observers", "seeing_readings")],
+                      "seeing_p50")

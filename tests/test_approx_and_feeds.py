@@ -81,3 +81,23 @@ def test_log_feed_is_the_backfill(spark, data_root, folder):
     data_dir = f"{data_root}/{folder}"
     rows = duck(data_dir).execute(f"SELECT ts, device, ec, msg FROM ({oracle.BACKFILL_USER_LOG})").fetchall()
     assert _got(jobs.feed_user_log(spark, data_dir), "user_log_update") == _expected(rows, ("ts", "device", "ec", "msg"))
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_night_summary(spark, data_root, folder):
+    data_dir = f"{data_root}/{folder}"
+    con = duck(data_dir)
+    exact = {r[0]: tuple(r[1:]) for r in con.execute(oracle.NIGHT_SUMMARY_COUNTS).fetchall()}
+    readings = {r[0]: r[1] for r in con.execute(
+        "SELECT night, list(v ORDER BY v) FROM (" + oracle._SEEING + ") s GROUP BY night").fetchall()}
+    got = jobs.night_summary(spark, data_dir).collect()
+    assert len(got) == len(exact)
+    for r in got:
+        counts = (r["telemetry_rows"], r["comments"], r["targets"], r["observers"], r["seeing_readings"])
+        assert counts == exact[r["night"]]
+        values = readings.get(r["night"])
+        if values:
+            median = values[math.ceil(0.5 * len(values)) - 1]
+            assert abs(r["seeing_p50"] - median) <= 0.02 * abs(median)
+        else:
+            assert r["seeing_p50"] is None
