@@ -1,20 +1,17 @@
 """Stateful stream jobs: running counts and first-arrival deduplication.
 
 Neither uses a watermark: late rows are counted in their own month and a copy
-is recognised however late it comes, so the state is kept for every key. The
-state lives in the checkpoint (use the RocksDB state store provider for large
-key sets); a restart resumes from it without counting or emitting a row twice.
+is recognised however late it comes, so the state is kept for every key. Both
+are JVM streaming aggregates; the state lives in the checkpoint (use the RocksDB
+state store provider for large key sets), and a restart resumes from it without
+counting or emitting a row twice.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from obsflow.functions.timefmt import month_label
 
@@ -45,22 +42,20 @@ def write_running_counts(stream: DataFrame, table: str, checkpoint: str, availab
 
 
 def first_arrivals(stream: DataFrame) -> DataFrame:
-    """The stream with later copies of a row removed (copies: equal ts, device, msg, ec).
-
-    Each key's state is one flag; a key's rows within a micro-batch yield the
-    earliest-arriving one, the first time the key is seen.
+    """Per micro-batch, the groups of copies seen for the first time, with their earliest ``recv``.
+
+    Copies are rows with equal ``ts``, ``device``, ``msg`` and ``ec`` (NULL
+    equal to NULL). A streaming aggregate keeps, per group, the smallest
+    ``recv`` and the first and last batch times that touched it; in a
+    micro-batch ``current_timestamp()`` is that batch's own fixed time (kept in
+    the offset log, so a replay sees the same value). A group is new in a batch
+    exactly when its first and last batch times are equal. Run in update mode,
+    so each batch emits the groups it touched.
     """
-
-    def first_arrival(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        rows = pd.concat(list(batches), ignore_index=True)
-        if state.exists:
-            return
-        state.update((True,))
-        yield rows.loc[[rows["recv"].idxmin()]] if rows["recv"].notna().any() else rows.iloc[[0]]
-
-    return stream.groupBy(*DEDUPE_KEYS).applyInPandasWithState(
-        first_arrival, outputStructType=stream.schema, stateStructType="seen boolean",
-        outputMode="append", timeoutConf=GroupStateTimeout.NoTimeout)
+    stamped = stream.withColumn("_batch_time", F.current_timestamp())
+    return (stamped.groupBy(*DEDUPE_KEYS)
+            .agg(F.min("recv").alias("recv"), F.min("_batch_time").alias("_first_batch"),
+                 F.max("_batch_time").alias("_last_batch")))
 
 
 def write_first_arrivals(stream: DataFrame, table: str, checkpoint: str, available_now: bool = True,
@@ -68,13 +63,15 @@ def write_first_arrivals(stream: DataFrame, table: str, checkpoint: str, availab
     """Append first arrivals to a table; a replayed micro-batch replaces its own rows."""
 
     def each_batch(batch: DataFrame, epoch_id: int) -> None:
-        labeled = batch.withColumn("epoch", F.lit(epoch_id))
+        new = batch.where(F.col("_first_batch") == F.col("_last_batch")).select(*DEDUPE_KEYS, "recv")
+        labeled = new.withColumn("epoch", F.lit(epoch_id))
         spark = batch.sparkSession
         if not spark.catalog.tableExists(table):
             labeled.limit(0).write.format("parquet").partitionBy("epoch").saveAsTable(table)
         labeled.write.insertInto(table, overwrite=True)
 
-    writer = first_arrivals(stream).writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
+    writer = (first_arrivals(stream).writeStream.outputMode("update").foreachBatch(each_batch)
+              .option("checkpointLocation", checkpoint))
     if available_now:
         writer = writer.trigger(availableNow=True)
     query = writer.start()
