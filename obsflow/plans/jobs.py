@@ -608,3 +608,8 @@ def night_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per observing night: telemetry volume, comments, targets, observers and median seeing."""
     t = _tables(spark, data_dir)
     return reports.night_summary(_stored_telem(t), _stored_log(t), t.active_observing())
+
+
+def month_storage_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Files, bytes, rows and time span per month and batch label of the curated telemetry store."""
+    return _adopt_telem(spark, _tables(spark, data_dir), "profile").storage_profile()

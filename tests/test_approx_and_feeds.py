@@ -101,3 +101,16 @@ def test_night_summary(spark, data_root, folder):
             assert abs(r["seeing_p50"] - median) <= 0.02 * abs(median)
         else:
             assert r["seeing_p50"] is None
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_storage_profile_counts(spark, data_root, folder):
+    data_dir = f"{data_root}/{folder}"
+    exact = {(r[0], r[1]): (r[2], r[3], r[4]) for r in duck(data_dir).execute(
+        "SELECT month, batch, count(*), min(ts), max(ts) FROM telem_stored GROUP BY ALL").fetchall()}
+    got = jobs.month_storage_profile(spark, data_dir).collect()
+    assert {(r["month"], r["batch"]) for r in got} == set(exact)
+    for r in got:
+        rows, first, last = exact[(r["month"], r["batch"])]
+        assert r["rows"] == rows and r["files"] >= 1 and r["bytes"] > 0
+        assert _utc(r["first_ts"]) == _utc(first) and _utc(r["last_ts"]) == _utc(last)

@@ -127,3 +127,17 @@ def test_schedule(spark):
     plan = plan_rollover(_catalog(spark, ["2024_10", "2024_11"]), "2024-12-01")
     assert sorted(tuple(r) for r in plan.collect()) == [("t", "2024_10", "dropped"), ("t", "2024_12", "created"),
                                                         ("t", "2025_01", "created")]
+
+
+def test_storage_profile_after_compaction(spark, store):
+    rows = [(dt.datetime(2024, 11, d), "holoop", "{}", None) for d in range(1, 20)]
+    store.write(_rows(spark, rows[:10]), "a")
+    store.write(_rows(spark, rows[10:]), "b")
+    before = {(r["month"], r["batch"]): r for r in store.storage_profile().collect()}
+    assert {k[1] for k in before} == {"a", "b"}
+    assert sum(r["rows"] for r in before.values()) == 19
+    assert all(r["files"] >= 1 and r["bytes"] > 0 for r in before.values())
+    store.compact(["2024_11"])
+    after = store.storage_profile().collect()
+    assert len(after) == 1 and after[0]["rows"] == 19
+    assert after[0]["first_ts"] == rows[0][0] and after[0]["last_ts"] == rows[-1][0]
