@@ -141,3 +141,38 @@ def test_storage_profile_after_compaction(spark, store):
     after = store.storage_profile().collect()
     assert len(after) == 1 and after[0]["rows"] == 19
     assert after[0]["first_ts"] == rows[0][0] and after[0]["last_ts"] == rows[-1][0]
+
+
+ROLLOVER_EXPECTED = {
+    "ensure_months": {("telem_stored", "2025_03", "created"), ("user_log_stored", "2025_02", "created"),
+                      ("user_log_stored", "2025_03", "created"), ("test_telem_stored", "2025_02", "created"),
+                      ("test_telem_stored", "2025_03", "created")},
+    "expire_months": {("telem_stored", "2024_11", "dropped"), ("user_log_stored", "2024_11", "dropped")},
+    "monthly_rollover": {("telem_stored", "2024_11", "dropped"), ("user_log_stored", "2024_11", "dropped"),
+                         ("user_log_stored", "2025_02", "created"), ("test_telem_stored", "2025_02", "created")},
+    "monthly_rollover_catch_up": {("telem_stored", "2024_10", "dropped"), ("telem_stored", "2024_11", "dropped"),
+                                  ("user_log_stored", "2024_09", "dropped"),
+                                  ("user_log_stored", "2024_11", "dropped"),
+                                  ("user_log_stored", "2025_02", "created"),
+                                  ("test_telem_stored", "2025_02", "created")},
+}
+
+
+@pytest.mark.parametrize("name", sorted(ROLLOVER_EXPECTED))
+def test_catalog_jobs_on_the_month_catalog(spark, data_root, name):
+    from obsflow.plans import jobs
+
+    got = {tuple(r) for r in getattr(jobs, name)(spark, f"{data_root}/sf0.001").collect()}
+    assert got == ROLLOVER_EXPECTED[name]
+
+
+def test_schedule_on_the_month_catalog(spark, data_root):
+    from obsflow.plans import jobs
+
+    got = {(r[0], r[1], None if r[2] is None else str(r[2]))
+           for r in jobs.rollover_schedule(spark, f"{data_root}/sf0.001").collect()}
+    assert got == {("telem_stored", "2025_01", None), ("telem_stored", "2025_02", None),
+                   ("telem_stored", "2025_03", "2025-02-01"), ("user_log_stored", "2025_01", None),
+                   ("user_log_stored", "2025_02", "2025-01-01"), ("user_log_stored", "2025_03", "2025-02-01"),
+                   ("test_telem_stored", "2025_01", None), ("test_telem_stored", "2025_02", "2025-01-01"),
+                   ("test_telem_stored", "2025_03", "2025-02-01")}
