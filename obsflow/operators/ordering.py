@@ -38,9 +38,10 @@ def time_rank(df: DataFrame, ts: str = "ts", out: str = "ts_rank",
     before = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select("_b", F.coalesce(F.sum("_bn").over(before), F.lit(0)).alias("_off"))
     inside = Window.partitionBy("_b").orderBy(ts).rowsBetween(Window.unboundedPreceding, -1)
+    # A left join keeps both uses of ``counts`` identical, so Spark computes them once.
     ranks = (counts.withColumn("_in", F.coalesce(F.sum("_n").over(inside), F.lit(0)))
-             .join(offsets, "_b")
-             .select(ts, (F.lit(1) + F.col("_off") + F.col("_in")).cast("bigint").alias(out)))
+             .join(offsets, "_b", "left")
+             .select(ts, (F.lit(1) + F.coalesce(F.col("_off"), F.lit(0)) + F.col("_in")).cast("bigint").alias(out)))
     return df.join(ranks, ts, "left")
 
 
