@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKET_SECONDS = 3600
+DEFAULT_BUCKET_SECONDS = 60
 
 
 def bucket_of(ts: Column, seconds: int = DEFAULT_BUCKET_SECONDS) -> Column:
@@ -51,7 +51,9 @@ def next_distinct(values: DataFrame, ts: str = "ts", out: str = "next_ts",
     b = values.withColumn("_b", bucket_of(F.col(ts), bucket_seconds))
     inside = Window.partitionBy("_b").orderBy(ts)
     firsts = b.groupBy("_b").agg(F.min(ts).alias("_first"))
-    later = Window.orderBy("_b").rowsBetween(1, Window.unboundedFollowing)
+    # Frames running to UNBOUNDED FOLLOWING are recomputed per row; a reversed
+    # order with a running frame from UNBOUNDED PRECEDING is incremental.
+    later = Window.orderBy(F.col("_b").desc()).rowsBetween(Window.unboundedPreceding, -1)
     following = firsts.select("_b", F.min("_first").over(later).alias("_next_bucket"))
     return (b.withColumn("_lead", F.lead(ts).over(inside))
             .join(following, "_b")
@@ -63,9 +65,9 @@ def next_where(values: DataFrame, cond: str, ts: str = "ts", out: str = "next_ts
                bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """For a table of distinct ``ts``, add the next greater ``ts`` whose boolean column ``cond`` is true."""
     b = values.withColumn("_b", bucket_of(F.col(ts), bucket_seconds))
-    after = Window.partitionBy("_b").orderBy(ts).rowsBetween(1, Window.unboundedFollowing)
+    after = Window.partitionBy("_b").orderBy(F.col(ts).desc()).rowsBetween(Window.unboundedPreceding, -1)
     firsts = b.groupBy("_b").agg(F.min(F.when(F.col(cond), F.col(ts))).alias("_first"))
-    later = Window.orderBy("_b").rowsBetween(1, Window.unboundedFollowing)
+    later = Window.orderBy(F.col("_b").desc()).rowsBetween(Window.unboundedPreceding, -1)
     following = firsts.select("_b", F.min("_first").over(later).alias("_next_bucket"))
     return (b.withColumn("_in", F.min(F.when(F.col(cond), F.col(ts))).over(after))
             .join(following, "_b")

@@ -47,3 +47,11 @@ def test_month_scan_prunes(spark, folder):
 def test_top_k_is_planned_as_one(spark, folder):
     plan = _plan(jobs.recent_user_logs(spark, folder))
     assert "TakeOrderedAndProject" in plan or "Limit" in plan
+
+
+@pytest.mark.parametrize("name", ["next_timestamp", "observing_sessions", "observing_report_session",
+                                  "sort_by_time", "preset_changes", "comment_context_asof"])
+def test_window_frames_are_running(spark, folder, name):
+    # Frames that run to UNBOUNDED FOLLOWING are recomputed per row, which is quadratic.
+    plan = _plan(getattr(jobs, name)(spark, folder)).lower()
+    assert "unboundedfollowing" not in plan
