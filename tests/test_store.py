@@ -3,7 +3,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from obsflow.plans import loads
 from obsflow.plans.rollover import MonthCatalog, plan_rollover, replay_schedule
