@@ -92,13 +92,23 @@ def observation_log(log: DataFrame, active: DataFrame, telem: DataFrame, start:
         combined = drop_empty_telemetry(combined)
     elif rest != "all":
         raise ValueError(f"unknown rest {rest!r}")
+    return recombine(firsts, comments, combined, align)
+
+
+def recombine(firsts: DataFrame, comments: DataFrame, rest: DataFrame, align: str = "name") -> DataFrame:
+    """Stack first sightings, comments and the combined rows in the log's column order.
+
+    ``rest`` is in the combined order (``ts_utc, comments_changes, obsname,
+    observer, ...``). With ``align="name"`` its columns are matched by name; with
+    ``align="position"`` they are placed by position under the log's order.
+    """
     if align == "position":
-        last = combined.select(*COMBINED_COLUMNS).toDF(*LOG_COLUMNS)
+        last = rest.select(*COMBINED_COLUMNS).toDF(*LOG_COLUMNS)
     elif align == "name":
-        last = combined.select(*LOG_COLUMNS)
+        last = rest.select(*LOG_COLUMNS)
     else:
         raise ValueError(f"unknown align {align!r}")
-    return firsts.unionByName(comments).unionByName(last)
+    return firsts.select(*LOG_COLUMNS).unionByName(comments.select(*LOG_COLUMNS)).unionByName(last)
 
 
 def ranked_latest(df: DataFrame, n: int, ts: str = "ts") -> DataFrame:

@@ -175,3 +175,19 @@ def test_schedule_on_the_month_catalog(spark, data_root):
                    ("user_log_stored", "2025_02", "2025-01-01"), ("user_log_stored", "2025_03", "2025-02-01"),
                    ("test_telem_stored", "2025_01", None), ("test_telem_stored", "2025_02", "2025-01-01"),
                    ("test_telem_stored", "2025_03", "2025-02-01")}
+
+
+def test_recombine_shifts_columns_by_position(spark):
+    from obsflow.plans.reports import recombine
+    from obsflow.presets import COMBINED_COLUMNS, LOG_COLUMNS
+
+    # One made-up comment row in the combined order.
+    row = {c: None for c in COMBINED_COLUMNS}
+    row.update(ts_utc="2024-11-18 01:00:00", comments_changes="dome open")
+    rest = spark.createDataFrame([tuple(row[c] for c in COMBINED_COLUMNS)],
+                                 ", ".join(f"{c} string" for c in COMBINED_COLUMNS))
+    empty = rest.limit(0).select(*LOG_COLUMNS)
+    by_name = recombine(empty, empty, rest).collect()[0]
+    by_position = recombine(empty, empty, rest, align="position").collect()[0]
+    assert by_name["comments_changes"] == "dome open" and by_name["obsname"] is None
+    assert by_position["obsname"] == "dome open" and by_position["comments_changes"] is None
