@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from obsflow.llm import packing, pieces, tokenfiles, warc, wordtokens
+from obsflow.llm import chains, packing, pieces, resampling, tokenfiles, warc, wordtokens
 from obsflow.session import workspace
 
 
@@ -43,3 +43,24 @@ def piece_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     return pieces.decode_pieces(encoded, model).select(
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def toxicity(docs: DataFrame, spark: SparkSession, data_dir: str) -> DataFrame:
+    """``docs`` with the probabilities of junk and of toxicity, in this order, from the folder's labels."""
+    labels = table(spark, data_dir, "labels").select(
+        "doc_id", (1 - F.col("quality")).alias("junk"), F.col("toxic").alias("toxic"))
+    chain = chains.fit_chain(table(spark, data_dir, "documents"), labels, ["junk", "toxic"])
+    return docs.withColumn("probabilities", chain.probabilities(F.col("text")))
+
+
+def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score all documents with a classifier chain; ``toxic`` marks those to reject."""
+    scored = toxicity(table(spark, data_dir, "documents").select("doc_id", "text"), spark, data_dir)
+    junk, toxic = (F.col("probabilities")[i] for i in (0, 1))
+    return scored.select("doc_id", junk.alias("p_junk"), toxic.alias("p_toxic"), (toxic >= 0.5).alias("toxic"))
+
+
+def good_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Resample all documents towards those labelled as good; the rows are the documents kept."""
+    good = table(spark, data_dir, "labels").where("quality = 1")
+    return resampling.resample(table(spark, data_dir, "documents"), good)

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2
 
-from obsflow.llm.texts import slices
+from obsflow.llm.texts import text_udf
 
 MODEL_FILE = "piece_bpe_32k.model"
 CACHED_SEGMENTS = 400_000
@@ -122,13 +122,10 @@ def pieces(path: str) -> Pieces:
 def encode_pieces(docs: DataFrame, model: str, text: str = "text", ids: str = "ids") -> DataFrame:
     """Add ``ids``: each text (null: empty) encoded with begin and end ids, unsigned 32-bit, little-endian."""
 
-    def run(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for column in columns:
-            parts = [pa.array(pieces(model).encode([x or "" for x in part.column(0).to_pylist()]), pa.binary())
-                     for part in slices([pa.RecordBatch.from_arrays([column], ["text"])], "text")]
-            yield pa.concat_arrays(parts) if parts else pa.array([], pa.binary())
+    def encode(column: pa.Array) -> pa.Array:
+        return pa.array(pieces(model).encode([x or "" for x in column.to_pylist()]), pa.binary())
 
-    return docs.withColumn(ids, F.arrow_udf(run, "binary")(F.col(text).cast("string")))
+    return docs.withColumn(ids, text_udf(encode, "binary")(F.col(text)))
 
 
 def decode_pieces(encoded: DataFrame, model: str, ids: str = "ids", text: str = "decoded") -> DataFrame:

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 BASE = 0x9E3779B97F4A7C15  # odd, so that it has an inverse modulo 2**64
 SLICE_BYTES = 2 << 20
@@ -77,8 +79,9 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def tokens(data: np.ndarray, offsets: np.ndarray, classes: np.ndarray = WORDS) -> tuple[np.ndarray, np.ndarray]:
-    """Hash and row of every token: a longest run of one non-zero byte class, ASCII letters in lower case."""
+def tokens(data: np.ndarray, offsets: np.ndarray, classes: np.ndarray = WORDS,
+           lower: bool = True) -> tuple[np.ndarray, np.ndarray]:
+    """Hash and row of every token: a longest run of one non-zero byte class, ASCII letters in lower case or as is."""
     if not len(data):
         return np.empty(0, np.uint64), np.empty(0, np.int64)
     kind = classes[data]
@@ -89,5 +92,25 @@ def tokens(data: np.ndarray, offsets: np.ndarray, classes: np.ndarray = WORDS) -
     start, end = cuts[:-1], cuts[1:]
     real = kind[start] > 0
     start, end = start[real], end[real]
-    return (mix(span_hashes(prefix_hashes(LOWER[data]), start, end)),
+    return (mix(span_hashes(prefix_hashes(LOWER[data] if lower else data), start, end)),
             np.searchsorted(offsets, start, side="right") - 1)
+
+
+def text_udf(work: Callable[[pa.Array], pa.Array], kind: str):
+    """An Arrow UDF of a text column that gives ``work`` a slice of rows at a time."""
+
+    def run(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for column in columns:
+            parts = slices([pa.RecordBatch.from_arrays([column], ["text"])], "text")
+            yield pa.concat_arrays([work(part.column(0)) for part in parts] or [work(column)])
+
+    return F.arrow_udf(run, kind)
+
+
+def labelled_sample(docs: DataFrame, labels: DataFrame, size: int) -> DataFrame:
+    """Documents joined with at most ``size`` rows of ``labels``, those whose doc_id has the smallest hashes.
+
+    The sample of labels is broadcast, so documents are read once and not shuffled.
+    """
+    rows = labels.dropna().orderBy(F.xxhash64("doc_id"), "doc_id").limit(size)
+    return docs.select("doc_id", "text").join(F.broadcast(rows), "doc_id")

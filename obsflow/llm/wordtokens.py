@@ -10,7 +10,7 @@ import pyarrow as pa
 from tokenizers import Tokenizer
 
 TOKENIZER_FILE = "word_bpe_49k.json"
-CACHED_WORDS = 400_000
+CACHED_WORDS = 800_000
 CACHED_LENGTH = 64
 
 
@@ -31,19 +31,48 @@ class WordTokens:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.library = Tokenizer.from_file(path)
         self.known: dict[str, bytes] = {}
+        self.stems: dict[str, bytes] = {}
+        self.ends = np.zeros(self.library.get_vocab_size(), bool)  # ids of pieces that end a word
+        for piece, i in self.library.get_vocab().items():
+            self.ends[i] = piece.endswith("</w>")
+
+    def add_stems(self, stems: list[str]) -> None:
+        """Encode new stems. Those of letters go to the library many at once, as one text, which is faster."""
+        plain = [stem for stem in stems if stem.isalpha() and max(stem) < "\u0250"]
+        other = list(set(stems) - set(plain))
+        lines = [" ".join(plain[i:i + 64]) for i in range(0, len(plain), 64)]
+        found = self.library.encode_batch_fast(lines + other, add_special_tokens=False)
+        ids = np.array([i for line in found[:len(lines)] for i in line.ids], "<u4")
+        cuts = [0, *(4 * (np.flatnonzero(self.ends[ids]) + 1)).tolist()]
+        data = ids.tobytes()
+        self.stems.update(zip(plain, (data[a:b] for a, b in zip(cuts, cuts[1:])), strict=True))
+        self.stems.update((stem, np.array(x.ids, "<u4").tobytes()) for stem, x in zip(other, found[len(lines):]))
+
+    def parts(self, word: str) -> tuple[str, str]:
+        """A word's letters in lower case and the mark after them, which the tokenizer encodes apart.
+
+        Words with other characters, or with letters whose lower case depends on the Unicode version or on the
+        letters around them, stay whole.
+        """
+        stem, mark = (word[:-1], word[-1]) if word[-1:] in (".", ",") else (word, "")
+        return (stem.lower(), mark) if stem.isalpha() and max(stem) < "\u0250" else (word, "")
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
         words = [text.replace("\n", " ").split(" ") for text in texts]
-        if len(self.known) > CACHED_WORDS:
-            self.known.clear()
-        new = list(set().union(*words) - self.known.keys())
-        for word, found in zip(new, self.library.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[word] = np.array(found.ids, "<u4").tobytes()
+        for table in (self.known, self.stems):
+            if len(table) > CACHED_WORDS:
+                table.clear()
+        new = {word: self.parts(word) for word in set().union(*words).difference(self.known)}
+        stems = list({part for parts in new.values() for part in parts}.difference(self.stems))
+        self.add_stems(stems)
+        for word, (stem, mark) in new.items():
+            self.known[word] = self.stems[stem] + self.stems[mark]
         ids = [b"".join(map(self.known.__getitem__, row)) for row in words]
-        for word in new:
-            if len(word) > CACHED_LENGTH:
-                del self.known[word]
+        for table, added in ((self.known, new), (self.stems, stems)):
+            for word in added:
+                if len(word) > CACHED_LENGTH:
+                    del table[word]
         return ids
 
 
