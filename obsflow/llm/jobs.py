@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from obsflow.llm import chains, packing, pieces, resampling, tokenfiles, warc, wordtokens
+from obsflow.llm import bagminhash, chains, maxscore, packing, pieces, polytope, resampling, tokenfiles, warc, wordtokens
 from obsflow.session import workspace
 
 
@@ -64,3 +64,19 @@ def good_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resample all documents towards those labelled as good; the rows are the documents kept."""
     good = table(spark, data_dir, "labels").where("quality = 1")
     return resampling.resample(table(spark, data_dir, "documents"), good)
+
+
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Link all embeddings with a cosine of at least 0.9 and name their components."""
+    return polytope.near_vectors(table(spark, data_dir, "embeddings"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 5 best matches among all embeddings for every one whose vec_id is divisible by 50."""
+    vectors = table(spark, data_dir, "embeddings")
+    return maxscore.top_k(vectors.where("vec_id % 50 = 0"), vectors, k=5)
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group all documents that share at least 0.8 of their five-word shingles."""
+    return bagminhash.near_documents(spark, table(spark, data_dir, "documents"))
