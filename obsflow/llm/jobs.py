@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from obsflow.llm import bagminhash, chains, maxscore, packing, pieces, polytope, resampling, tokenfiles, warc, wordtokens
+from obsflow.llm import bagminhash, chains, maxscore, packing, pieces, polytope, resampling, suffixes, tokenfiles, warc, wordtokens
 from obsflow.session import workspace
 
 
@@ -45,19 +45,18 @@ def piece_digests(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
-def toxicity(docs: DataFrame, spark: SparkSession, data_dir: str) -> DataFrame:
-    """``docs`` with the probabilities of junk and of toxicity, in this order, from the folder's labels."""
-    labels = table(spark, data_dir, "labels").select(
-        "doc_id", (1 - F.col("quality")).alias("junk"), F.col("toxic").alias("toxic"))
-    chain = chains.fit_chain(table(spark, data_dir, "documents"), labels, ["junk", "toxic"])
-    return docs.withColumn("probabilities", chain.probabilities(F.col("text")))
+def toxicity_chain(spark: SparkSession, data_dir: str) -> chains.Chain:
+    """A chain for junk and toxicity, in this order, fitted on the folder's labels."""
+    labels = table(spark, data_dir, "labels").select("doc_id", (1 - F.col("quality")).alias("junk"), "toxic")
+    return chains.fit_chain(table(spark, data_dir, "documents"), labels, ["junk", "toxic"])
 
 
 def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score all documents with a classifier chain; ``toxic`` marks those to reject."""
-    scored = toxicity(table(spark, data_dir, "documents").select("doc_id", "text"), spark, data_dir)
-    junk, toxic = (F.col("probabilities")[i] for i in (0, 1))
-    return scored.select("doc_id", junk.alias("p_junk"), toxic.alias("p_toxic"), (toxic >= 0.5).alias("toxic"))
+    probabilities = toxicity_chain(spark, data_dir).probabilities(F.col("text"))
+    scored = table(spark, data_dir, "documents").select("doc_id", probabilities.alias("p"))
+    return scored.select("doc_id", F.col("p")[0].alias("p_junk"), F.col("p")[1].alias("p_toxic"),
+                         (F.col("p")[1] >= 0.5).alias("toxic"))
 
 
 def good_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,3 +79,10 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group all documents that share at least 0.8 of their five-word shingles."""
     return bagminhash.near_documents(spark, table(spark, data_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove passages of 50 bytes that earlier documents hold from all documents; a digest of what remains."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    return suffixes.remove_repeats(spark, docs).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

@@ -24,6 +24,8 @@ BUCKET_BITS = 16
 SAMPLE = 20_000
 #: A document is unlike the target if it is e**10 times likelier in the corpus at large.
 MARGIN = 10.0
+#: Standard deviations beyond which a count tells the target from the corpus.
+DEVIATIONS = 4.0
 #: Any word followed by itself counts as the same n-gram, so that repetition stands out.
 REPEATED = np.uint64(0x5E1F << 48)
 
@@ -72,13 +74,14 @@ class Importance:
 def fit_importance(docs: DataFrame, good: DataFrame, size: int = SAMPLE) -> Importance:
     """Count both models: the corpus over all of ``docs``, the target over at most ``size`` doc_ids of ``good``.
 
-    Where the target has few n-grams its model falls back on the corpus, so buckets without evidence weigh 0.
+    A bucket weighs 0 where its count in the target is within DEVIATIONS of what the corpus lets expect, so a small
+    target doesn't hold the rare words of other documents against them.
     """
     corpus = count_grams(docs)
     target = count_grams(labelled_sample(docs, good.select("doc_id"), size))
-    expected = (corpus + 1) / (corpus.sum() + len(corpus))
-    prior = float(len(corpus))
-    return Importance(np.log((target + prior * expected) / (target.sum() + prior) / expected))
+    expected = (corpus + 1) / (corpus.sum() + len(corpus)) * target.sum()
+    telling = np.abs(target - expected) > DEVIATIONS * np.sqrt(expected + 1)
+    return Importance(np.where(telling, np.log((target + 1) / (expected + 1)), 0.0))
 
 
 def top_threshold(scores: DataFrame, column: str, k: int) -> int:
