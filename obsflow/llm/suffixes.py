@@ -35,7 +35,8 @@ LENGTH = 50
 PIECE = 16
 PACK_BYTES = 4 << 20
 #: Text of all packs for each bucket; about a third of it or less arrives there.
-BUCKET_BYTES = 8 << 20
+BUCKET_BYTES = 3 << 20
+CACHED_BYTES = 128 << 10
 NO_ID = np.iinfo(np.int64).max
 
 
@@ -52,7 +53,19 @@ def unpacked(data: bytes) -> pa.RecordBatch:
 
 
 def stretches(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Runs of passages with the same smallest piece: its hash, the first passage's start, and their number."""
+    """Runs of passages with the same smallest piece: its hash, the first passage's start, and their number.
+
+    Works on a few documents at a time, so that its arrays stay in the processor's cache.
+    """
+    parts = [(np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64))]
+    cuts = np.flatnonzero(np.diff(offsets[:-1] // CACHED_BYTES, prepend=-1))
+    for a, b in zip(cuts, [*cuts[1:], len(offsets) - 1]):
+        pieces, start, count = _stretches(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a])
+        parts.append((pieces, start + offsets[a], count))
+    return tuple(np.concatenate(column) for column in zip(*parts))
+
+
+def _stretches(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     if len(data) < LENGTH:
         return np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64)
     prefix = prefix_hashes(data)

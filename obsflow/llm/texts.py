@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BASE = 0x9E3779B97F4A7C15  # odd, so that it has an inverse modulo 2**64
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 512 << 10
 
 SPACES = b" \t\n\r\x0b\x0c"
 #: Class of each byte: 0 for white space, 1 for anything else.
