@@ -5,10 +5,11 @@ back unquoted, numbers and booleans as their JSON spelling (numbers pass through
 a double, so ``1.50`` reads ``1.5``), and a missing key, a JSON null, a path
 through a non-object or a payload that is not strict JSON gives NULL.
 
-Strictness: the text is parsed as the only element of a JSON array, with single
-quotes and ``NaN`` refused. Trailing characters after the object then break the
-array, so truncated, doubled or padded payloads all read as NULL. This is one
-Jackson pass per row, inside the JVM.
+Strictness: the text is parsed as the first element of a JSON array whose second
+element states the text's length, with single quotes and ``NaN`` refused. Text
+after the object breaks the array, or ends it before that second element, so
+truncated, doubled or padded payloads all read as NULL. This is one Jackson pass
+per row, inside the JVM.
 """
 
 from __future__ import annotations
@@ -22,17 +23,26 @@ from pyspark.sql.types import ArrayType, DataType, DoubleType, MapType, StringTy
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
+#: Key of the element that closes the array; see the module's text.
+END = "_end"
+
+
+def _end_mark(msg: Column) -> Column:
+    return F.concat(F.lit(f'{{"{END}":'), F.length(msg), F.lit("}"))
+
+
 def _wrapped(msg: Column) -> Column:
-    return F.concat(F.lit("["), msg, F.lit("]"))
+    return F.concat(F.lit("["), msg, F.lit(","), _end_mark(msg), F.lit("]"))
 
 
-def _only_element(arr: Column) -> Column:
-    """The array's element when it has exactly one, else NULL.
+def _first_element(arr: Column, msg: Column) -> Column:
+    """The array's first element when the end mark is its second and last, else NULL.
 
     The parsed array is bound once in a lambda: referring to it twice in a
     CASE expression would parse the payload twice.
     """
-    return F.get(F.transform(F.array(arr), lambda a: F.when(F.size(a) == 1, F.get(a, 0))), 0)
+    return F.get(F.transform(F.array(arr), lambda a: F.when(
+        (F.size(a) == 2) & (F.get(a, 1)[END] == F.length(msg).cast("string")), F.get(a, 0))), 0)
 
 
 def paths_schema(paths: Iterable[Sequence[str]]) -> StructType:
@@ -65,7 +75,8 @@ def parse_object(msg: Column, schema: StructType) -> Column:
 
     A nested path whose value is not an object gives NULL for that path only.
     """
-    return _only_element(F.from_json(_wrapped(msg), ArrayType(schema), STRICT_JSON))
+    marked = StructType([*(f for f in schema.fields if f.name != END), StructField(END, StringType())])
+    return _first_element(F.from_json(_wrapped(msg), ArrayType(marked), STRICT_JSON), msg)
 
 
 def parse_fields(msg: Column, paths: Iterable[Sequence[str]]) -> Column:
@@ -99,8 +110,8 @@ def object_map(msg: Column) -> Column:
 
     Escapes in keys are decoded; a key repeated in one object keeps its last value.
     """
-    return _only_element(F.from_json(_wrapped(msg), ArrayType(MapType(StringType(), StringType())),
-                                     STRICT_JSON))
+    return _first_element(F.from_json(_wrapped(msg), ArrayType(MapType(StringType(), StringType())),
+                                      STRICT_JSON), msg)
 
 
 def is_json_object(msg: Column) -> Column:
@@ -111,7 +122,7 @@ def is_json_object(msg: Column) -> Column:
 def is_json_value(msg: Column) -> Column:
     """True when the text is one strict JSON value of any kind (never NULL)."""
     arr = F.from_json(_wrapped(msg), ArrayType(StringType()), STRICT_JSON)
-    return F.coalesce(F.size(arr) == 1, F.lit(False))
+    return F.coalesce((F.size(arr) == 2) & (F.get(arr, 1) == _end_mark(msg)), F.lit(False))
 
 
 def json_number(msg: Column, key: str) -> Column:

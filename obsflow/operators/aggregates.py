@@ -46,7 +46,7 @@ def device_month_counts(df: DataFrame) -> DataFrame:
 
 def payload_key_profile(df: DataFrame) -> DataFrame:
     """Rows per device and top-level payload key, over payloads that are strict JSON objects."""
-    keys = df.select("device", F.explode(F.map_keys(object_map(F.col("msg")))).alias("payload_key"))
+    keys = df.select("device", F.explode(F.array_distinct(F.map_keys(object_map(F.col("msg"))))).alias("payload_key"))
     return keys.groupBy("device", "payload_key").agg(F.count(F.lit(1)).alias("rows"))
 
 

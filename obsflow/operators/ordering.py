@@ -92,21 +92,27 @@ def previous_value(values: DataFrame, col: str, ts: str = "ts", out: str = "prev
             .drop("_b", "_lag", "_lag_seen", "_prev_bucket"))
 
 
+#: Rows of one ``ts`` that a task writes at a time.
+COPIES_PER_CHUNK = 100_000
+
+
 def next_timestamp(df: DataFrame, ts: str = "ts", out: str = "next_ts",
                    bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Pair each row's ``ts`` with the following row's in one global order.
 
     Among ``k`` rows sharing a ``ts``, ``k - 1`` get that same ``ts`` and one gets
-    the next greater value (NULL after the last). The one is the row with the
-    greatest row id, found by an aggregate, so no group is gathered in one task.
+    the next greater value (NULL after the last). The pairs follow from the number
+    of rows for each ``ts``; a large number is written in chunks by several tasks.
     """
-    rows = df.select(ts).withColumn("_id", F.monotonically_increasing_id())
-    per_ts = rows.where(F.col(ts).isNotNull()).groupBy(ts).agg(F.max("_id").alias("_last_id"))
-    nxt = next_distinct(per_ts, ts, "_next", bucket_seconds)
-    joined = rows.join(nxt, ts, "left")
-    value = F.when(F.col(ts).isNull(), F.lit(None)).when(F.col("_id") == F.col("_last_id"), F.col("_next")) \
-        .otherwise(F.col(ts))
-    return joined.select(ts, value.cast("timestamp").alias(out))
+    counts = df.groupBy(ts).agg(F.count(F.lit(1)).alias("_n"))
+    following = next_distinct(counts.where(F.col(ts).isNotNull()), ts, "_next", bucket_seconds)
+    counts = following.unionByName(counts.where(F.col(ts).isNull()), allowMissingColumns=True)
+    chunk = F.explode(F.sequence(F.lit(0), F.floor((F.col("_n") - 1) / COPIES_PER_CHUNK).cast("int")))
+    chunks = counts.select("*", chunk.alias("_chunk")).repartition(ts, "_chunk")
+    first = F.col("_chunk").cast("long") * COPIES_PER_CHUNK + 1
+    copies = F.explode(F.sequence(first, F.least(first + COPIES_PER_CHUNK - 1, F.col("_n"))))
+    value = F.when(F.col("_copy") == F.col("_n"), F.col("_next")).otherwise(F.col(ts))
+    return chunks.select("*", copies.alias("_copy")).select(ts, value.cast("timestamp").alias(out))
 
 
 def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:

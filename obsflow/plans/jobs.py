@@ -555,7 +555,7 @@ def feed_user_log(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- streams --------------------------------------------------------------------------
 
 def _telem_stream(spark: SparkSession, t: Tables) -> DataFrame:
-    return route.read_stream(spark, t.data_dir, RAW_TELEM, glob="telem.parquet")
+    return route.read_stream(spark, t.path("telem"), RAW_TELEM)
 
 
 def route_telemetry_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -579,7 +579,7 @@ def route_user_log_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     listed = [r[0] for r in t.month_catalog().where(F.col("table_name") == "user_log_stored")
               .select("month").distinct().collect()]
     store.add_months(listed)
-    stream = route.read_stream(spark, t.data_dir, RAW_USER_LOG, glob="user_log.parquet")
+    stream = route.read_stream(spark, t.path("user_log"), RAW_USER_LOG)
     route.route_user_log(stream, store, f"{workspace(spark, 'route_log')}/checkpoint",
                          f"{db}.user_log_feed", f"{db}.user_log_rejected")
     return store.read(with_partition=True).where(F.col("batch").startswith("stream-")).select(

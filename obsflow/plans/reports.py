@@ -25,12 +25,12 @@ Bound = str | dt.datetime | dt.date
 def telemetry_report(telem: DataFrame, ordered: bool = False) -> DataFrame:
     """Every row as 25 text columns plus ``ts_rank`` (1 + rows with a smaller ``ts``).
 
-    The rank is computed on the narrow ``ts`` column before the payloads are
-    widened. With ``ordered`` the rows are also sorted by time.
+    The rank needs only ``ts`` and comes before the payloads are widened, so each
+    payload is parsed once. With ``ordered`` the rows are also sorted by time.
     """
-    wide = project_fields(telem, keep=("ts",))
-    ranked = time_rank(wide, "ts").withColumn("ts_utc", format_timestamp(F.col("ts")))
-    out = ranked.select(*REPORT_COLUMNS, "ts")
+    ranked = time_rank(telem.select("ts", "device", "ec", "msg"), "ts")
+    wide = project_fields(ranked, keep=("ts", "ts_rank")).withColumn("ts_utc", format_timestamp(F.col("ts")))
+    out = wide.select(*REPORT_COLUMNS, "ts")
     if ordered:
         out = out.orderBy("ts")
     return out.drop("ts")

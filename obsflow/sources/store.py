@@ -93,6 +93,16 @@ class MonthlyStore:
             out.append((spec["month"], spec["batch"]))
         return sorted(out)
 
+    def months_of(self, batch: str) -> set[str]:
+        """The months in which a batch label has a partition."""
+        rows = self.spark.sql(f"SHOW PARTITIONS {self.table} PARTITION (batch={_quote(batch)})").collect()
+        return {row[0].split("/")[0].removeprefix("month=") for row in rows}
+
+    def existing(self, months: Iterable[str]) -> list[str]:
+        """Those of ``months`` that exist."""
+        return [m for m in sorted(set(months))
+                if self.spark.sql(f"SHOW PARTITIONS {self.table} PARTITION (month={_quote(m)})").take(1)]
+
     def months(self) -> list[str]:
         """The months that exist, sorted."""
         return sorted({m for m, _ in self.partitions()})
@@ -176,7 +186,12 @@ class MonthlyStore:
                     raise ValueError(f"rows fall in months missing from {self.table}")
             else:
                 raise ValueError(f"unknown on_missing: {on_missing}")
+        before = self.months_of(batch)
         rows.write.insertInto(self.table, overwrite=True)
+        if before:  # a rerun may have rows for fewer months than the run it replaces
+            written = {r[0] for r in rows.select("month").distinct().collect()}
+            for month in sorted(before - written):
+                self.spark.sql(f"TRUNCATE TABLE {self.table} PARTITION (month={_quote(month)}, batch={_quote(batch)})")
         return batch
 
     def append_batch(self, df: DataFrame, batch: str) -> None:
@@ -207,8 +222,10 @@ class MonthlyStore:
     def compact(self, months: Iterable[str], rows_per_file: int = 5_000_000) -> list[str]:
         """Rewrite months as few ``ts``-sorted files under one new label each.
 
-        The old labels are recorded in a log table first; a rerun after a
-        failure finishes the recorded work instead of starting over.
+        The old labels are recorded in a log table first, and so is the new label
+        once it is completely written. A rerun after a failure writes the new label
+        again from all old ones, or, where it is complete, only drops what is left
+        of the old ones.
         """
         log = f"{self.table}__compaction"
         shared_root(self.spark)
@@ -220,7 +237,7 @@ class MonthlyStore:
             current = [b for m, b in self.partitions() if m == month]
             if recorded:
                 new = recorded[0]["new_batch"]
-                old = [r["old_batch"] for r in recorded]
+                old = [r["old_batch"] for r in recorded if r["old_batch"] != new]
             else:
                 if not current:
                     continue
@@ -230,15 +247,18 @@ class MonthlyStore:
                                                   "old_batch string, new_batch string, month string")
                 plan.write.insertInto(log)
             still_old = [b for b in old if b in current]
-            if still_old:
+            if still_old and not any(r["old_batch"] == new for r in recorded):
                 rows = (self.spark.table(self.table)
                         .where((F.col("month") == month) & F.col("batch").isin(still_old))
                         .select(*self.kind.names, "month"))
                 count = rows.count()
                 files = max(1, -(-count // rows_per_file))
-                staged = rows.repartitionByRange(files, "ts").sortWithinPartitions("ts").checkpoint()
-                self.append_batch(staged, new)
-                self.drop_batches(month, still_old)
+                # The hash parts the rows of one ts among files.
+                spread = rows.repartitionByRange(files, "ts", F.xxhash64(*self.kind.names))
+                self.append_batch(spread.sortWithinPartitions("ts").checkpoint(), new)
+                complete = self.spark.createDataFrame([(new, new, month)], "old_batch string, new_batch string, month string")
+                complete.write.insertInto(log)
+            self.drop_batches(month, still_old)
             self.spark.sql(f"ALTER TABLE {log} DROP IF EXISTS PARTITION (month={_quote(month)})")
             done.append(month)
         return done
@@ -253,4 +273,7 @@ def write_side_table(df: DataFrame, table: str, batch: str) -> None:
     labeled = df.withColumn("batch", F.lit(batch))
     if not spark.catalog.tableExists(table):
         labeled.limit(0).write.format("parquet").partitionBy("batch").saveAsTable(table)
-    labeled.write.insertInto(table, overwrite=True)
+    if labeled.take(1):
+        labeled.write.insertInto(table, overwrite=True)
+    else:
+        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION (batch={_quote(batch)})")

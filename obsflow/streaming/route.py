@@ -21,7 +21,6 @@ from obsflow.functions.timefmt import month_label
 from obsflow.operators.filters import allow_list, within_limits
 from obsflow.presets import LIVE_RULES, TELEM_CHANNEL, TELEM_LIMITS, USER_LOG_CHANNEL, USER_LOG_EC, Rule
 from obsflow.sources.store import MonthlyStore, write_side_table
-from obsflow.sources.tables import spread
 from obsflow.streaming.feeds import publish_batch
 
 
@@ -30,15 +29,18 @@ def stream_label(checkpoint: str, epoch_id: int) -> str:
     return f"stream-{uuid.uuid5(uuid.NAMESPACE_URL, checkpoint).hex[:10]}-{epoch_id:08d}"
 
 
-def read_stream(spark: SparkSession, source: str, schema, files_per_batch: int | None = None,
-                glob: str | None = None) -> DataFrame:
-    """A Parquet file stream with a declared schema."""
-    reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    return reader.parquet(source)
+FILES_PER_BATCH = 1000
+
+
+def read_stream(spark: SparkSession, source: str, schema, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """A Parquet file stream with a declared schema, over one file or a folder of part files.
+
+    The last letter of the path goes into brackets: as a pattern it matches this path
+    alone, and Spark's file stream then takes a single file as well as a folder.
+    """
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    path = source.rstrip("/")
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 
 
 def _run(query_writer, available_now: bool, timeout: float | None) -> StreamingQuery:
@@ -62,14 +64,15 @@ def route_telemetry(stream: DataFrame, store: MonthlyStore, checkpoint: str, fee
 
     def each_batch(batch: DataFrame, epoch_id: int) -> None:
         label = stream_label(checkpoint, epoch_id)
-        months = store.months()
-        rows = (spread(batch).where(F.col("ts").isNotNull() & allow_list(rules))
-                .withColumn("month", month_label(F.col("ts"))).where(F.col("month").isin(months))
-                .persist())
+        rows = (batch.where(F.col("ts").isNotNull() & allow_list(rules))
+                .withColumn("month", month_label(F.col("ts"))).persist())
+        arrived = rows
+        months = store.existing(r[0] for r in rows.select("month").distinct().collect())
+        rows = rows.where(F.col("month").isin(months))
         fits = within_limits(limits)
         write_side_table(rows.where(~fits), rejected_table, label)
         store.write(rows.where(fits), label, on_missing="create")
-        rows.unpersist()
+        arrived.unpersist()
         publish_batch(store, label, feed_table, TELEM_CHANNEL)
 
     writer = stream.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
@@ -91,11 +94,10 @@ def route_user_log(stream: DataFrame, store: MonthlyStore, checkpoint: str, feed
 
     def each_batch(batch: DataFrame, epoch_id: int) -> None:
         label = stream_label(checkpoint, epoch_id)
-        months = store.months()
-        cand = (spread(batch).where(F.col("ts").isNotNull() & (F.col("ec") == USER_LOG_EC))
-                .withColumn("month", month_label(F.col("ts"))).where(F.col("month").isin(months))
-                .select(*store.kind.names, "month"))
-        touched = [r[0] for r in cand.select("month").distinct().collect()]
+        cand = (batch.where(F.col("ts").isNotNull() & (F.col("ec") == USER_LOG_EC))
+                .withColumn("month", month_label(F.col("ts"))).select(*store.kind.names, "month"))
+        touched = store.existing(r[0] for r in cand.select("month").distinct().collect())
+        cand = cand.where(F.col("month").isin(touched))
         stored = (store.read(with_partition=True)
                   .where(F.col("month").isin(touched) & (F.col("batch") != label))
                   .select("ts", F.col("batch").alias("_held_by")))
@@ -103,7 +105,7 @@ def route_user_log(stream: DataFrame, store: MonthlyStore, checkpoint: str, feed
         labeled = cand.join(counts, "ts").join(stored, "ts", "left")
         if spark.catalog.tableExists(rejected_table):
             earlier = (spark.table(rejected_table).where((F.col("batch") != label) & (F.col("status") == "repeated"))
-                       .select("ts").distinct().withColumn("_was_repeated", F.lit(True)))
+                       .where(F.col("month").isin(touched)).select("ts").distinct().withColumn("_was_repeated", F.lit(True)))
             labeled = labeled.join(earlier, "ts", "left")
         else:
             labeled = labeled.withColumn("_was_repeated", F.lit(None).cast("boolean"))
@@ -129,7 +131,9 @@ def _withdraw(store: MonthlyStore, keys: DataFrame, rejected_table: str, label:
     """Remove stored rows whose key turned out to repeat, moving them to the rejected table.
 
     The moved rows are recorded under ``<label>-withdrawn`` before their
-    partitions are rewritten, so a replay of the batch still sees them.
+    partitions are rewritten, so a replay of the batch still sees them; it adds to
+    this record and never shortens it. A partition is overwritten in one step, and
+    dropped only when none of its rows stay.
     """
     parts = keys.select("month", "_held_by").distinct().collect()
     moved_all = None
@@ -145,8 +149,13 @@ def _withdraw(store: MonthlyStore, keys: DataFrame, rejected_table: str, label:
         rewrites.append((month, held_by, keep))
     if moved_all is None:
         return
-    write_side_table(moved_all.checkpoint(), rejected_table, f"{label}-withdrawn")
+    record = f"{label}-withdrawn"
+    if store.spark.catalog.tableExists(rejected_table):
+        earlier = store.spark.table(rejected_table).where(F.col("batch") == record).drop("batch")
+        moved_all = moved_all.unionByName(earlier).dropDuplicates()
+    write_side_table(moved_all.checkpoint(), rejected_table, record)
     for month, held_by, keep in rewrites:
-        store.drop_batches(month, [held_by])
-        if keep.limit(1).count():
+        if keep.take(1):
             store.append_batch(keep, held_by)
+        else:
+            store.drop_batches(month, [held_by])
