@@ -26,6 +26,8 @@ LIKE = 0.8
 #: A pair at similarity 0.8 misses all bands once in 37,000 times.
 BANDS, ROWS = 20, 4
 PLACES = BANDS * ROWS
+#: One bit of each place is kept as a mark. A pair at 0.8 differs in a tenth of them, in more than this once in a million.
+MOST_MARKS_APART = 22
 
 
 def shingles(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -85,6 +87,13 @@ def band_keys(signature: np.ndarray) -> np.ndarray:
     return keys.view(np.int64)
 
 
+def marks(signature: np.ndarray) -> np.ndarray:
+    """One bit for each place, in two 64-bit numbers."""
+    bits = np.zeros((len(signature), 128), np.uint8)
+    bits[:, :PLACES] = mix(signature.view(np.uint64)) & np.uint64(1)
+    return np.packbits(bits, axis=1).view(np.int64)
+
+
 def similarity(left: pa.Array, right: pa.Array) -> np.ndarray:
     """Weighted Jaccard similarity of the shingles of each pair of texts."""
     (keys, rows, _, counts), (other_keys, other_rows, _, other_counts) = shingles(left), shingles(right)
@@ -113,26 +122,27 @@ def near_documents(spark: SparkSession, docs: DataFrame, like: float = LIKE) ->
     doc_id reachable by links of at least ``like``, and kept marks that document. A row without doc_id is kept.
 
     In each band the texts are compared with the one of smallest id. Any that it does not link to are then compared
-    with all texts of the band outside their own component, so no link between components is lost and a large
-    group of near copies is never compared pair by pair.
+    with all texts of the band outside their own component whose marks allow a link, so links between components are
+    found and a large group of near copies is never compared pair by pair.
     """
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             signature = signatures(batch.column("text"))
             keys = [row if words else [] for row, words in zip(band_keys(signature), np.isfinite(signature[:, 0]))]
+            bits = marks(signature)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("digest"), pa.array(keys, pa.list_(pa.int64()))],
-                ["doc_id", "digest", "bands"])
+                [batch.column("doc_id"), batch.column("digest"), pa.array(keys, pa.list_(pa.int64())),
+                 pa.array(bits[:, 0]), pa.array(bits[:, 1])], ["doc_id", "digest", "bands", "low", "high"])
 
     rows = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     known = rows.where("doc_id is not null")
     digest = F.unhex(F.sha2("text", 256)).alias("digest")
     signed = (known.select("doc_id", digest, "text")
-              .mapInArrow(hashed, "doc_id long, digest binary, bands array<long>").checkpoint())
-    texts = signed.groupBy("digest").agg(F.min("doc_id").alias("id"), F.first("bands").alias("bands"))
+              .mapInArrow(hashed, "doc_id long, digest binary, bands array<long>, low long, high long").checkpoint())
+    texts = signed.groupBy("digest").agg(F.min("doc_id").alias("id"), *(F.first(c).alias(c) for c in ("bands", "low", "high")))
 
-    members = texts.select("id", F.explode("bands").alias("band"))
+    members = texts.select("id", "low", "high", F.explode("bands").alias("band"))
     leaders = members.groupBy("band").agg(F.min("id").alias("leader"), F.count("*").alias("n")).where("n > 1").drop("n")
     members = members.join(leaders, "band").checkpoint()
     folder = workspace(spark, "candidate-texts")
@@ -144,10 +154,13 @@ def near_documents(spark: SparkSession, docs: DataFrame, like: float = LIKE) ->
     joined = components(links)
     placed = (members.join(joined, "id", "left").withColumn("own", F.coalesce("component", "id")).drop("component")
               .join(joined.toDF("leader", "component"), "leader", "left")
-              .withColumn("main", F.coalesce("component", "leader")).select("band", "id", "leader", "own", "main")
+              .withColumn("main", F.coalesce("component", "leader")).select("band", "id", "leader", "own", "main", "low", "high")
               .checkpoint())
-    apart = placed.where("own != main").select("band", F.col("id").alias("a"), F.col("own").alias("own_a"))
+    apart = placed.where("own != main").select("band", F.col("id").alias("a"), F.col("own").alias("own_a"),
+                                             F.col("low").alias("low_a"), F.col("high").alias("high_a"))
+    marks_apart = F.bit_count(F.col("low").bitwiseXOR(F.col("low_a"))) + F.bit_count(F.col("high").bitwiseXOR(F.col("high_a")))
     rest = (apart.join(placed, "band").where("own != own_a and id != leader")
+            .where(marks_apart <= MOST_MARKS_APART)
             .select(F.greatest("a", "id").alias("a"), F.least("a", "id").alias("b")).distinct())
     joined = components(links.union(similar(rest, candidates, like)))
 

@@ -20,7 +20,7 @@ from obsflow.llm.texts import WORDS_AND_MARKS, labelled_sample, text_bytes, text
 BUCKET_BITS = 18
 #: Labelled documents that a chain is fitted on, and the fewest of them that a feature must occur in.
 SAMPLE = 10_000
-LEAST_DOCUMENTS = 10
+LEAST_DOCUMENTS = 3
 FOLDS = 3
 STEPS = 120
 RATE = 0.1
