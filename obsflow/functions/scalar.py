@@ -11,27 +11,11 @@ from obsflow.functions.payload import is_json_value
 from obsflow.functions.timefmt import FEED_TIME
 
 
-def concat_text(*parts: Column | str) -> Column:
-    """Concatenation that is NULL when any part is NULL (strings are literals)."""
-    return F.concat(*[F.lit(p) if isinstance(p, str) else p for p in parts])
-
-
-def case_when(cond: Column, value: Column, otherwise: Column | None = None) -> Column:
-    """Searched CASE; NULL when the condition fails and no ``otherwise`` is given."""
-    out = F.when(cond, value)
-    return out.otherwise(otherwise) if otherwise is not None else out
-
-
 def like_pattern(col: Column, pattern: str) -> Column:
     """SQL LIKE: ``_`` is any one character, ``%`` any run; case-sensitive."""
     return col.like(pattern)
 
 
-def cast_value(col: Column, kind: str) -> Column:
-    """Explicit cast, e.g. ``cast_value(c, "string")``."""
-    return col.cast(kind)
-
-
 def json_scalar(col: Column) -> Column:
     """A column as JSON text: strings quoted and escaped, times in feed form, NULL as null."""
     text = F.to_json(F.array(col), {"timestampFormat": FEED_TIME})

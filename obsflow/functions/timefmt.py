@@ -24,21 +24,11 @@ def month_label(ts: Column, prefix: str = "") -> Column:
     return F.concat(F.lit(prefix), label) if prefix else label
 
 
-def month_start(ts: Column) -> Column:
-    """First day of the month, as a date."""
-    return F.trunc(ts, "month")
-
-
 def shift_days(ts: Column, days: int) -> Column:
     """Add (or with a negative count, subtract) whole days."""
     return ts + F.make_dt_interval(F.lit(days))
 
 
-def shift_months(day: Column, months: int) -> Column:
-    """Add calendar months to a date."""
-    return F.add_months(day, months)
-
-
 def clock(as_of: str | dt.datetime | None = None) -> Column:
     """The given time as a timestamp, or the query start time when None."""
     if as_of is None:
@@ -73,12 +63,3 @@ def month_bounds(key: str) -> tuple[dt.datetime, dt.datetime]:
     start = dt.datetime(int(key[:4]), int(key[5:7]), 1)
     nxt = add_month_key(key, 1)
     return start, dt.datetime(int(nxt[:4]), int(nxt[5:7]), 1)
-
-
-def months_between_keys(first: str, last: str) -> list[str]:
-    """Every month key from ``first`` to ``last``, both included."""
-    keys, key = [], first
-    while key <= last:
-        keys.append(key)
-        key = add_month_key(key, 1)
-    return keys

@@ -25,7 +25,7 @@ from obsflow.presets import TELEM_CHANNEL, USER_LOG_CHANNEL
 from obsflow.schema import RAW_TELEM, RAW_USER_LOG
 from obsflow.session import new_database, prepare, workspace
 from obsflow.streaming import feeds, route, stateful
-from obsflow.sources.store import INIT_BATCH, LOG_STORE, TELEM_STORE, MonthlyStore
+from obsflow.sources.store import INIT_BATCH, LOG_STORE, TELEM_STORE, MonthlyStore, in_range
 from obsflow.sources.tables import Tables, scan_raw
 
 # Bulk backfill range of curated telemetry (both ends closed).
@@ -261,9 +261,7 @@ def observing_time_by_target(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_log_between(spark: SparkSession, data_dir: str) -> DataFrame:
     """Curated log entries inside the observation-log window, read through month pruning."""
-    t = _tables(spark, data_dir)
-    store = _adopt_log(spark, t, "between")
-    return store.scan_range(NIGHT_START, NIGHT_END)
+    return in_range(_tables(spark, data_dir).user_log_stored(), NIGHT_START, NIGHT_END).select(*LOG_STORE.names)
 
 
 # --- summaries ------------------------------------------------------------------
@@ -415,12 +413,13 @@ def write_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """One month of the curated telemetry store, read through partition pruning."""
-    return _adopt_telem(spark, _tables(spark, data_dir), "scan_month").scan_month(REPORT_MONTH)
+    stored = _tables(spark, data_dir).telem_stored()
+    return stored.where(F.col("month") == REPORT_MONTH).select(*TELEM_STORE.names)
 
 
 def scan_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """The curated telemetry store for the night's window, reading only overlapping months."""
-    return _adopt_telem(spark, _tables(spark, data_dir), "scan_range").scan_range(NIGHT_START, NIGHT_END)
+    return in_range(_tables(spark, data_dir).telem_stored(), NIGHT_START, NIGHT_END).select(*TELEM_STORE.names)
 
 
 def compact_months(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from obsflow.functions.payload import json_text
-from obsflow.functions.timefmt import format_timestamp, month_bounds, night_of
+from obsflow.functions.timefmt import format_timestamp, night_of
 from obsflow.operators.aggregates import first_per_key, seeing_readings
 from obsflow.operators.filters import filter_event_code, filter_recent, filter_time_range
 from obsflow.operators.ordering import time_rank
@@ -60,10 +60,6 @@ def observing_report(telem: DataFrame, month_rows: DataFrame, mode: str = "heart
     return telemetry_report(inside)
 
 
-def month_end_of(month: str) -> dt.datetime:
-    return month_bounds(month)[1]
-
-
 def combine_sources(log: DataFrame, active: DataFrame, telem: DataFrame) -> DataFrame:
     """Comments, observer status and telemetry stacked in one 27-column text shape."""
     return (project_comments(log).unionByName(project_observers(active))

@@ -60,6 +60,12 @@ def new_batch_label(prefix: str = "load") -> str:
     return f"{prefix}-{uuid.uuid4().hex[:12]}"
 
 
+def in_range(stored: DataFrame, start: str | dt.datetime, end: str | dt.datetime) -> DataFrame:
+    """Rows with ``start <= ts <= end`` of a table with a ``month``, which prunes what is read."""
+    low, high = as_timestamp(start), as_timestamp(end)
+    return stored.where(F.col("month").between(month_label(low), month_label(high)) & F.col("ts").between(low, high))
+
+
 class MonthlyStore:
     """A catalog table of event rows partitioned by month and batch label."""
 
@@ -151,13 +157,7 @@ class MonthlyStore:
 
     def scan_range(self, start: str | dt.datetime, end: str | dt.datetime) -> DataFrame:
         """Rows with ``start <= ts <= end``, reading only the months that overlap."""
-        lo, hi = as_timestamp(start), as_timestamp(end)
-        month_lo = month_label(lo)
-        month_hi = month_label(hi)
-        return (self.spark.table(self.table)
-                .where(F.col("month").between(month_lo, month_hi))
-                .where(F.col("ts").between(lo, hi))
-                .select(*self.kind.names))
+        return in_range(self.spark.table(self.table), start, end).select(*self.kind.names)
 
     # writing ---------------------------------------------------------------
 
