@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from obsflow.llm.components import components
@@ -115,15 +115,43 @@ def similar(pairs: DataFrame, texts: DataFrame, like: float) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right").mapInArrow(check, "a long, b long")
 
 
+def own_shingles(texts: DataFrame) -> DataFrame:
+    """For each of ``texts`` (id, text) the number of its shingles, and of those that no other text holds: id, size, own."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            _, rows, hashes, counts = shingles(batch.column("text"))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("id").take(pa.array(rows)), pa.array(hashes.view(np.int64)), pa.array(counts)], ["id", "shingle", "n"])
+
+    def size(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            _, rows, _, counts = shingles(batch.column("text"))
+            total = np.bincount(rows, weights=counts, minlength=batch.num_rows).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(total)], ["id", "size"])
+
+    single = (texts.mapInArrow(run, "id long, shingle long, n long").groupBy("shingle")
+              .agg(F.count("*").alias("texts"), F.min("id").alias("id"), F.min("n").alias("n")).where("texts = 1")
+              .groupBy("id").agg(F.sum("n").alias("own")))
+    return texts.mapInArrow(size, "id long, size long").join(single, "id", "left").fillna(0, ["own"])
+
+
+def able(a: str, b: str, like: float) -> Column:
+    """Whether two texts can be similar enough: they share at most what the one with more shingles of its own leaves."""
+    shared = F.least(F.col(f"size_{a}") - F.col(f"own_{a}"), F.col(f"size_{b}") - F.col(f"own_{b}"))
+    return shared * (1 + like) >= (F.col(f"size_{a}") + F.col(f"size_{b}")) * like - 1e-6
+
+
 def near_documents(spark: SparkSession, docs: DataFrame, like: float = LIKE) -> DataFrame:
     """Near-duplicates among ``docs`` (doc_id, text): doc_id, component_id and kept.
 
     Equal texts count once, as their smallest doc_id; a null text equals an empty one. component_id is the smallest
     doc_id reachable by links of at least ``like``, and kept marks that document. A row without doc_id is kept.
 
-    In each band the texts are compared with the one of smallest id. Any that it does not link to are then compared
-    with all texts of the band outside their own component whose marks allow a link, so links between components are
-    found and a large group of near copies is never compared pair by pair.
+    In each band the texts are compared with its leader, the one with the smallest share of shingles found nowhere else,
+    which in a group of near copies is closest to their common source. Any that it does not link to are then compared
+    with all texts of the band outside their own component, where marks and shingles of their own allow a link. So
+    links between components are found, and a large group of near copies is never compared pair by pair.
     """
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -143,24 +171,30 @@ def near_documents(spark: SparkSession, docs: DataFrame, like: float = LIKE) ->
     texts = signed.groupBy("digest").agg(F.min("doc_id").alias("id"), *(F.first(c).alias(c) for c in ("bands", "low", "high")))
 
     members = texts.select("id", "low", "high", F.explode("bands").alias("band"))
-    leaders = members.groupBy("band").agg(F.min("id").alias("leader"), F.count("*").alias("n")).where("n > 1").drop("n")
-    members = members.join(leaders, "band").checkpoint()
+    crowded = members.groupBy("band").count().where("count > 1").select("band")
+    members = members.join(crowded, "band").checkpoint()
     folder = workspace(spark, "candidate-texts")
-    known.join(members.select(F.col("id").alias("doc_id")).distinct(), "doc_id").distinct().write.parquet(folder)
+    known.withColumnRenamed("doc_id", "id").join(members.select("id").distinct(), "id").distinct().write.parquet(folder)
     candidates = spark.read.parquet(folder)
 
-    stars = members.where("id > leader").select(F.col("id").alias("a"), F.col("leader").alias("b")).distinct()
-    links = similar(stars, candidates, like).checkpoint()
+    members = members.join(own_shingles(candidates), "id").checkpoint()
+    leader = F.min(F.struct(F.col("own") / F.col("size"), "id", "size", "own")).alias("first")
+    leaders = members.groupBy("band").agg(leader).select(
+        "band", F.col("first.id").alias("leader"), F.col("first.size").alias("size_leader"), F.col("first.own").alias("own_leader"))
+    led = members.withColumnsRenamed({"size": "size_id", "own": "own_id"}).join(leaders, "band").checkpoint()
+    stars = led.where("id != leader").where(able("id", "leader", like)).select(F.col("id").alias("a"), F.col("leader").alias("b"))
+    links = similar(stars.distinct(), candidates, like).checkpoint()
     joined = components(links)
-    placed = (members.join(joined, "id", "left").withColumn("own", F.coalesce("component", "id")).drop("component")
+    placed = (led.join(joined, "id", "left").withColumn("own", F.coalesce("component", "id")).drop("component")
               .join(joined.toDF("leader", "component"), "leader", "left")
-              .withColumn("main", F.coalesce("component", "leader")).select("band", "id", "leader", "own", "main", "low", "high")
-              .checkpoint())
-    apart = placed.where("own != main").select("band", F.col("id").alias("a"), F.col("own").alias("own_a"),
-                                             F.col("low").alias("low_a"), F.col("high").alias("high_a"))
+              .withColumn("main", F.coalesce("component", "leader"))
+              .select("band", "id", "leader", "own", "main", "low", "high", "size_id", "own_id").checkpoint())
+    apart = placed.where("own != main").where(F.col("size_id") - F.col("own_id") >= F.col("size_id") * like - 1e-6).select(
+        "band", *(F.col(c).alias(n) for c, n in {"id": "a", "own": "component_a", "low": "low_a", "high": "high_a",
+                                                 "size_id": "size_a", "own_id": "own_a"}.items()))
     marks_apart = F.bit_count(F.col("low").bitwiseXOR(F.col("low_a"))) + F.bit_count(F.col("high").bitwiseXOR(F.col("high_a")))
-    rest = (apart.join(placed, "band").where("own != own_a and id != leader")
-            .where(marks_apart <= MOST_MARKS_APART)
+    rest = (apart.join(placed, "band").where("own != component_a and id != leader")
+            .where(able("a", "id", like)).where(marks_apart <= MOST_MARKS_APART)
             .select(F.greatest("a", "id").alias("a"), F.least("a", "id").alias("b")).distinct())
     joined = components(links.union(similar(rest, candidates, like)))
 
