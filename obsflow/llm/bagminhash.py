@@ -28,6 +28,8 @@ BANDS, ROWS = 20, 4
 PLACES = BANDS * ROWS
 #: One bit of each place is kept as a mark. A pair at 0.8 differs in a tenth of them, in more than this once in a million.
 MOST_MARKS_APART = 22
+#: 64-bit numbers that hold the parities of a text's shingles.
+PARITIES = 8
 
 
 def shingles(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -115,31 +117,50 @@ def similar(pairs: DataFrame, texts: DataFrame, like: float) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right").mapInArrow(check, "a long, b long")
 
 
-def own_shingles(texts: DataFrame) -> DataFrame:
-    """For each of ``texts`` (id, text) the number of its shingles, and of those that no other text holds: id, size, own."""
+def parities(rows: np.ndarray, hashes: np.ndarray, counts: np.ndarray, n: int) -> np.ndarray:
+    """Whether an odd number of a text's shingles falls on each bit, [n, PARITIES].
+
+    A shingle that one of two texts lacks changes one bit, so these never differ in more bits than the texts in shingles.
+    """
+    bits = (mix(hashes) % np.uint64(64 * PARITIES)).astype(np.int64)
+    totals = np.bincount(rows * 64 * PARITIES + bits, weights=counts, minlength=n * 64 * PARITIES).astype(np.int64)
+    return np.packbits((totals & 1).astype(np.uint8).reshape(n, -1), axis=1).view(np.int64)
+
+
+def shingle_measures(texts: DataFrame) -> DataFrame:
+    """For each of ``texts`` (id, text): id, size (its shingles), own (those that no other text holds) and parity."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             _, rows, hashes, counts = shingles(batch.column("text"))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("id").take(pa.array(rows)), pa.array(hashes.view(np.int64)), pa.array(counts)], ["id", "shingle", "n"])
+            columns = [batch.column("id").take(pa.array(rows)), pa.array(hashes.view(np.int64)), pa.array(counts)]
+            yield pa.RecordBatch.from_arrays(columns, ["id", "shingle", "n"])
 
     def size(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            _, rows, _, counts = shingles(batch.column("text"))
+            _, rows, hashes, counts = shingles(batch.column("text"))
             total = np.bincount(rows, weights=counts, minlength=batch.num_rows).astype(np.int64)
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(total)], ["id", "size"])
+            parity = [pa.array(part) for part in parities(rows, hashes, counts, batch.num_rows).T]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("id"), pa.array(total), pa.StructArray.from_arrays(parity, names)], ["id", "size", "parity"])
 
+    names = [f"p{i}" for i in range(PARITIES)]
+    schema = f"id long, size long, parity struct<{', '.join(f'{name}: long' for name in names)}>"
     single = (texts.mapInArrow(run, "id long, shingle long, n long").groupBy("shingle")
               .agg(F.count("*").alias("texts"), F.min("id").alias("id"), F.min("n").alias("n")).where("texts = 1")
               .groupBy("id").agg(F.sum("n").alias("own")))
-    return texts.mapInArrow(size, "id long, size long").join(single, "id", "left").fillna(0, ["own"])
+    return texts.mapInArrow(size, schema).join(single, "id", "left").fillna(0, ["own"])
 
 
 def able(a: str, b: str, like: float) -> Column:
-    """Whether two texts can be similar enough: they share at most what the one with more shingles of its own leaves."""
+    """Whether two texts can be similar enough, from their sizes, own shingles and parities.
+
+    They share at most what the one with more shingles of its own leaves, and differ at least in as many as their parities.
+    """
+    both = F.col(f"size_{a}") + F.col(f"size_{b}")
     shared = F.least(F.col(f"size_{a}") - F.col(f"own_{a}"), F.col(f"size_{b}") - F.col(f"own_{b}"))
-    return shared * (1 + like) >= (F.col(f"size_{a}") + F.col(f"size_{b}")) * like - 1e-6
+    apart = sum(F.bit_count(F.col(f"parity_{a}.p{i}").bitwiseXOR(F.col(f"parity_{b}.p{i}"))) for i in range(PARITIES))
+    return (shared * (1 + like) >= both * like - 1e-6) & (apart * (1 + like) <= both * (1 - like) + 1e-6)
 
 
 def near_documents(spark: SparkSession, docs: DataFrame, like: float = LIKE) -> DataFrame:
@@ -150,7 +171,7 @@ def near_documents(spark: SparkSession, docs: DataFrame, like: float = LIKE) ->
 
     In each band the texts are compared with its leader, the one with the smallest share of shingles found nowhere else,
     which in a group of near copies is closest to their common source. Any that it does not link to are then compared
-    with all texts of the band outside their own component, where marks and shingles of their own allow a link. So
+    with all texts of the band outside their own component, where marks, parities and shingles of their own allow a link. So
     links between components are found, and a large group of near copies is never compared pair by pair.
     """
 
@@ -177,21 +198,21 @@ def near_documents(spark: SparkSession, docs: DataFrame, like: float = LIKE) ->
     known.withColumnRenamed("doc_id", "id").join(members.select("id").distinct(), "id").distinct().write.parquet(folder)
     candidates = spark.read.parquet(folder)
 
-    members = members.join(own_shingles(candidates), "id").checkpoint()
-    leader = F.min(F.struct(F.col("own") / F.col("size"), "id", "size", "own")).alias("first")
+    members = members.join(shingle_measures(candidates), "id").checkpoint()
+    leader = F.min(F.struct(F.col("own") / F.col("size"), "id", "size", "own", "parity")).alias("first")
     leaders = members.groupBy("band").agg(leader).select(
-        "band", F.col("first.id").alias("leader"), F.col("first.size").alias("size_leader"), F.col("first.own").alias("own_leader"))
-    led = members.withColumnsRenamed({"size": "size_id", "own": "own_id"}).join(leaders, "band").checkpoint()
+        "band", F.col("first.id").alias("leader"), *(F.col(f"first.{c}").alias(f"{c}_leader") for c in ("size", "own", "parity")))
+    led = members.withColumnsRenamed({"size": "size_id", "own": "own_id", "parity": "parity_id"}).join(leaders, "band").checkpoint()
     stars = led.where("id != leader").where(able("id", "leader", like)).select(F.col("id").alias("a"), F.col("leader").alias("b"))
     links = similar(stars.distinct(), candidates, like).checkpoint()
     joined = components(links)
     placed = (led.join(joined, "id", "left").withColumn("own", F.coalesce("component", "id")).drop("component")
               .join(joined.toDF("leader", "component"), "leader", "left")
               .withColumn("main", F.coalesce("component", "leader"))
-              .select("band", "id", "leader", "own", "main", "low", "high", "size_id", "own_id").checkpoint())
+              .select("band", "id", "leader", "own", "main", "low", "high", "size_id", "own_id", "parity_id").checkpoint())
     apart = placed.where("own != main").where(F.col("size_id") - F.col("own_id") >= F.col("size_id") * like - 1e-6).select(
         "band", *(F.col(c).alias(n) for c, n in {"id": "a", "own": "component_a", "low": "low_a", "high": "high_a",
-                                                 "size_id": "size_a", "own_id": "own_a"}.items()))
+                                                 "size_id": "size_a", "own_id": "own_a", "parity_id": "parity_a"}.items()))
     marks_apart = F.bit_count(F.col("low").bitwiseXOR(F.col("low_a"))) + F.bit_count(F.col("high").bitwiseXOR(F.col("high_a")))
     rest = (apart.join(placed, "band").where("own != component_a and id != leader")
             .where(able("a", "id", like)).where(marks_apart <= MOST_MARKS_APART)

@@ -128,6 +128,37 @@ def test_near_documents(spark, docs):
     assert got[n - 3] == got[n - 4] == (6, False) and got[7] == (7, True)
 
 
+def test_edited_copies_match_brute_force(spark):
+    pick = random.Random(3)
+    source, texts = [f"w{pick.randint(0, 60)}" for _ in range(160)], []
+    for n in range(50):  # made-up copies of one source, a few of them edited too much
+        copy = list(source)
+        for place in pick.sample(range(160), n % 12):
+            copy[place] = f"w{pick.randint(0, 60)}"
+        texts.append(" ".join(copy))
+    held = [Counter(zip(*(t.split()[i:] for i in range(5)))) for t in texts]
+    component = list(range(len(texts)))
+    for i, a in enumerate(held):
+        for j, b in enumerate(held[:i]):
+            if (a & b).total() >= 0.8 * (a | b).total():
+                low, high = sorted((component[i], component[j]))
+                component = [low if c == high else c for c in component]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = dict(bagminhash.near_documents(spark, docs).select("doc_id", "component_id").collect())
+    assert 1 < len(set(component)) < 40 and got == dict(enumerate(component))
+
+
+def test_parities_never_differ_more_than_texts():
+    pick = random.Random(4)
+    texts = [" ".join(pick.choices("abcd", k=pick.randint(0, 400))) for _ in range(40)]
+    _, rows, hashes, counts = bagminhash.shingles(pa.array(texts))
+    bits = np.unpackbits(bagminhash.parities(rows, hashes, counts, len(texts)).view(np.uint8), axis=1)
+    held = [Counter(dict(zip(hashes[rows == i].tolist(), counts[rows == i].tolist()))) for i in range(len(texts))]
+    for i in range(1, len(texts)):
+        differ = (held[i] | held[i - 1]).total() - (held[i] & held[i - 1]).total()
+        assert (bits[i] != bits[i - 1]).sum() <= differ
+
+
 def test_signatures_estimate_weighted_similarity():
     left = " ".join(f"w{i}" for i in range(400))
     right = " ".join(f"w{i}" for i in range(300)) + " v" * 100
