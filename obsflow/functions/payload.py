@@ -45,8 +45,8 @@ def _first_element(arr: Column, msg: Column) -> Column:
         (F.size(a) == 2) & (F.get(a, 1)[END] == F.length(msg).cast("string")), F.get(a, 0))), 0)
 
 
-def paths_schema(paths: Iterable[Sequence[str]]) -> StructType:
-    """A struct schema holding the given key paths, every leaf a string."""
+def paths_schema(paths: Iterable[Sequence[str]], leaf: DataType = StringType()) -> StructType:
+    """A struct schema holding the given key paths, every leaf a string unless ``leaf`` says otherwise."""
     tree: dict = {}
     for path in paths:
         node = tree
@@ -63,7 +63,7 @@ def paths_schema(paths: Iterable[Sequence[str]]) -> StructType:
     def build(node: Mapping) -> StructType:
         fields = []
         for key, child in node.items():
-            kind: DataType = StringType() if child is None else build(child)
+            kind = leaf if child is None else build(child)
             fields.append(StructField(key, kind, True))
         return StructType(fields)
 
@@ -79,9 +79,9 @@ def parse_object(msg: Column, schema: StructType) -> Column:
     return _first_element(F.from_json(_wrapped(msg), ArrayType(marked), STRICT_JSON), msg)
 
 
-def parse_fields(msg: Column, paths: Iterable[Sequence[str]]) -> Column:
-    """``parse_object`` for a list of key paths."""
-    return parse_object(msg, paths_schema(paths))
+def parse_fields(msg: Column, paths: Iterable[Sequence[str]], leaf: DataType = StringType()) -> Column:
+    """``parse_object`` for a list of key paths; with a double as ``leaf``, values that are no JSON numbers are NULL."""
+    return parse_object(msg, paths_schema(paths, leaf))
 
 
 def json_text(msg: Column, key: str) -> Column:

@@ -5,20 +5,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from obsflow.functions.payload import field_of, parse_fields
 from obsflow.operators.ordering import DEFAULT_BUCKET_SECONDS, carry_forward, with_previous
 from obsflow.presets import REPORT_FIELDS, STAGE_DEVICES, Field
 
 
-def _same_value(a: Column, b: Column) -> Column:
-    """Equal as numbers when both read as numbers, else exactly equal; NULL equals NULL only."""
-    as_numbers = F.coalesce(a.try_cast("double") == b.try_cast("double"), F.lit(False))
-    return a.eqNullSafe(b) | as_numbers
-
-
 def preset_changes(df: DataFrame, devices: Sequence[str] = STAGE_DEVICES, ec: str = "telem_stage",
                    bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Every change of preset per device, with the preset before it.
@@ -46,11 +41,13 @@ def camera_setting_changes(df: DataFrame, devices: Sequence[str] = ("camsci1", "
     """Every change of the settings tuple per camera, with the new setting.
 
     Readings are ordered by ``ts`` and, at equal ``ts``, by payload text.
-    Numbers compare by value, text exactly, NULL equal only to NULL.
+    JSON numbers compare by value, text exactly (so ``"1"`` and ``"1.0"`` differ), NULL equal only to NULL.
     """
     template = _camera_fields("camsci1")
     parsed = parse_fields(F.col("msg"), [p for f in template for p in f.paths])
-    values = []
+    single = {name: f.paths[0] for f, name in zip(template, SETTING_COLUMNS) if len(f.paths) == 1}
+    as_numbers = parse_fields(F.col("msg"), single.values(), DoubleType())
+    values = [field_of(as_numbers, path).alias(f"{name}_number") for name, path in single.items()]
     for f, name in zip(template, SETTING_COLUMNS):
         parts = [field_of(parsed, p) for p in f.paths]
         v = parts[0]
@@ -59,11 +56,15 @@ def camera_setting_changes(df: DataFrame, devices: Sequence[str] = ("camsci1", "
         values.append(v.alias(name))
     readings = (df.where(F.col("device").isin(list(devices)) & (F.col("ec") == ec))
                 .select("device", "ts", "msg", *values).dropDuplicates(["device", "ts", "msg"]))
-    prev = with_previous(readings, ["device"], ["ts", "msg"], list(SETTING_COLUMNS),
+    numbers = [f"{name}_number" for name in single]
+    prev = with_previous(readings, ["device"], ["ts", "msg"], [*SETTING_COLUMNS, *numbers],
                          bucket_seconds=bucket_seconds)
     same = F.lit(True)
     for c in SETTING_COLUMNS:
-        same = same & _same_value(F.col(c), F.col(f"prev_{c}"))
+        equal = F.col(c).eqNullSafe(F.col(f"prev_{c}"))
+        if c in single:
+            equal = equal | F.coalesce(F.col(f"{c}_number") == F.col(f"prev_{c}_number"), F.lit(False))
+        same = same & equal
     return prev.where(~F.col("has_prev") | ~same).select("device", "ts", *SETTING_COLUMNS)
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -30,14 +31,20 @@ def prepare(spark: SparkSession) -> SparkSession:
 
 def build_session(master: str | None = None, app: str = "obsflow",
                   shuffle_partitions: int | None = None,
-                  extra: dict[str, str] | None = None) -> SparkSession:
-    """Create or get a session with the job settings applied."""
+                  extra: dict[str, str] | None = None,
+                  checkpoint_dir: str | None = None) -> SparkSession:
+    """Create or get a session with the job settings applied.
+
+    ``checkpoint_dir`` is the shared folder for checkpoints and work tables; see ``shared_root``.
+    """
     builder = SparkSession.builder.appName(app)
     if master:
         builder = builder.master(master)
     builder = builder.config("spark.ui.enabled", "false")
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if checkpoint_dir:
+        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
     return prepare(builder.getOrCreate())
@@ -47,16 +54,16 @@ def shared_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster this setting names storage every executor can reach, and it
-    must be set. In a local session where it is unset, a fresh folder is made
-    and registered on the session so later calls see the same one.
+    must be set when the session starts. A session within one process that has
+    no checkpoint folder gets a fresh one, which later calls see too.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to shared storage before running store jobs")
-        root = tempfile.mkdtemp(prefix="obsflow-")
-        spark.conf.set("spark.checkpoint.dir", root)
-        spark.sparkContext.setCheckpointDir(root)
+        if not re.fullmatch(r"local(\[[^\]]*\])?", context.master):
+            raise RuntimeError("set spark.checkpoint.dir, or build_session's checkpoint_dir, to storage that all executors share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="obsflow-"))
+        root = context.getCheckpointDir()
     return root.rstrip("/")
 
 

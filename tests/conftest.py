@@ -3,7 +3,7 @@ import tempfile
 
 import pytest
 
-from obsflow.session import build_session
+from obsflow.session import build_session, shared_root
 
 
 @pytest.fixture(scope="session")
@@ -13,9 +13,7 @@ def spark():
                             extra={"spark.sql.warehouse.dir": f"{scratch}/warehouse",
                                    "spark.driver.memory": "4g"})
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", f"{scratch}/checkpoints")
-        session.sparkContext.setCheckpointDir(f"{scratch}/checkpoints")
+    shared_root(session)  # registers a checkpoint folder where none is set
     yield session
 
 
