@@ -2,9 +2,10 @@
 
 Each dimension is a query term, and its postings in a shard are the vectors to
 whose score it adds. Terms whose bounds together stay under a query's k-th best
-score are not essential: a vector found in no essential posting cannot enter
-the result. The rest is scored on essential terms first, then term by term
-while it can still compete. The best of all shards are merged.
+score are not essential: while that score is positive, a vector found in no
+essential posting cannot enter the result. The rest is scored on essential terms
+first, then term by term while it can still compete. The best of all shards are
+merged.
 """
 
 from __future__ import annotations
@@ -52,9 +53,10 @@ def search(ids: np.ndarray, x: np.ndarray, query_ids: np.ndarray, q: np.ndarray,
         if floor is not None:
             n = int(np.searchsorted(np.cumsum(bounds[order]), floor))
             essential, rest = order[n:], order[:n][::-1]
-            posted = ((x[essential] > 0) & (values[essential] > 0)[:, None]).any(0)
-            posted |= ((x[essential] < 0) & (values[essential] < 0)[:, None]).any(0)
-            rows = rows[posted[rows]]
+            if floor > 0:  # otherwise a vector without any posting can still enter
+                posted = ((x[essential] > 0) & (values[essential] > 0)[:, None]).any(0)
+                posted |= ((x[essential] < 0) & (values[essential] < 0)[:, None]).any(0)
+                rows = rows[posted[rows]]
         scores = values[essential] @ x[essential] if len(essential) else np.zeros(x.shape[1], np.int64)
         scores = scores[rows]
         left = int(bounds[rest].sum())

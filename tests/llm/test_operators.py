@@ -191,6 +191,23 @@ def test_near_vectors_and_top_k_match_brute_force(spark):
             (n + 1, *pair) for n, pair in enumerate(scores)]
 
 
+def test_top_k_without_positive_scores(spark, monkeypatch):
+    monkeypatch.setattr(maxscore, "SHARD", 8)
+    monkeypatch.setattr(maxscore, "LANES", 1)
+    x = np.random.default_rng(6).integers(1, 9, (60, 4))
+    x[::7] = 0
+    ids = np.random.default_rng(7).permutation(60)
+    vectors = spark.createDataFrame([(int(i), v.astype(float).tolist()) for i, v in zip(ids, x)], "vec_id long, embedding array<float>")
+    asked = {100: [0, 0, 0, 0], 101: [-1, -2, -3, -4], 102: [3, -9, 2, -8]}
+    queries = spark.createDataFrame([(i, [float(c) for c in q]) for i, q in asked.items()], vectors.schema)
+    for k in (5, 20):
+        best = maxscore.top_k(queries, vectors, k).collect()
+        for query, q in asked.items():
+            scores = sorted((-int(s), int(i)) for s, i in zip(256 * 256 * x @ q, ids))[:k]
+            assert sorted((r.rank, -r.score, r.vec_id) for r in best if r.query_id == query) == [
+                (n + 1, *pair) for n, pair in enumerate(scores)]
+
+
 def test_classifiers_on_held_out_labels(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.1/documents.parquet")
     labels = spark.read.parquet(f"{data_root}/sf0.1/labels.parquet")
