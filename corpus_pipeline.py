@@ -29,9 +29,10 @@ def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near copies; repeated rows become one."""
-    near = bagminhash.near_documents(spark, docs).where("not kept").select("doc_id").distinct()
-    return docs.join(near, "doc_id", "left_anti").distinct().select(docs.columns)
+    """One document of each group of near copies; repeated rows become one. Texts that share a doc_id stay or go singly."""
+    near = bagminhash.near_documents(spark, docs).where("not kept").select("doc_id", "digest").distinct().toDF("near_id", "near_text")
+    same = (F.col("doc_id") == F.col("near_id")) & (bagminhash.text_digest(F.col("text")) == F.col("near_text"))
+    return docs.join(near, same, "left_anti").distinct()
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -163,11 +163,17 @@ def able(a: str, b: str, like: float) -> Column:
     return (shared * (1 + like) >= both * like - 1e-6) & (apart * (1 + like) <= both * (1 - like) + 1e-6)
 
 
+def text_digest(text: Column) -> Column:
+    """SHA-256 of a text; a null text equals an empty one."""
+    return F.unhex(F.sha2(F.coalesce(text, F.lit("")), 256))
+
+
 def near_documents(spark: SparkSession, docs: DataFrame, like: float = LIKE) -> DataFrame:
-    """Near-duplicates among ``docs`` (doc_id, text): doc_id, component_id and kept.
+    """Near-duplicates among ``docs`` (doc_id, text): for each row doc_id, the text's digest, component_id and kept.
 
     Equal texts count once, as their smallest doc_id; a null text equals an empty one. component_id is the smallest
     doc_id reachable by links of at least ``like``, and kept marks that document. A row without doc_id is kept.
+    Different texts under one doc_id are grouped each on its own; of those in one component, kept marks a single text.
 
     In each band the texts are compared with its leader, the one with the smallest share of shingles found nowhere else,
     which in a group of near copies is closest to their common source. Any that it does not link to are then compared
@@ -186,16 +192,20 @@ def near_documents(spark: SparkSession, docs: DataFrame, like: float = LIKE) ->
 
     rows = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     known = rows.where("doc_id is not null")
-    digest = F.unhex(F.sha2("text", 256)).alias("digest")
+    digest = text_digest(F.col("text")).alias("digest")
     signed = (known.select("doc_id", digest, "text")
               .mapInArrow(hashed, "doc_id long, digest binary, bands array<long>, low long, high long").checkpoint())
-    texts = signed.groupBy("digest").agg(F.min("doc_id").alias("id"), *(F.first(c).alias(c) for c in ("bands", "low", "high")))
+    texts = signed.groupBy("digest").agg(F.min("doc_id").alias("holder"), *(F.first(c).alias(c) for c in ("bands", "low", "high")))
+    # Numbers in order of doc_id, as one doc_id can be the smallest of several texts.
+    texts = texts.orderBy("holder", "digest").withColumn("id", F.monotonically_increasing_id()).checkpoint()
 
     members = texts.select("id", "low", "high", F.explode("bands").alias("band"))
     crowded = members.groupBy("band").count().where("count > 1").select("band")
     members = members.join(crowded, "band").checkpoint()
     folder = workspace(spark, "candidate-texts")
-    known.withColumnRenamed("doc_id", "id").join(members.select("id").distinct(), "id").distinct().write.parquet(folder)
+    wanted = texts.join(members.select("id").distinct(), "id").select("id", F.col("holder").alias("doc_id"), "digest")
+    (known.select("doc_id", digest, "text").join(wanted, ["doc_id", "digest"]).select("id", "text").distinct()
+     .write.parquet(folder))
     candidates = spark.read.parquet(folder)
 
     members = members.join(shingle_measures(candidates), "id").checkpoint()
@@ -219,7 +229,9 @@ def near_documents(spark: SparkSession, docs: DataFrame, like: float = LIKE) ->
             .select(F.greatest("a", "id").alias("a"), F.least("a", "id").alias("b")).distinct())
     joined = components(links.union(similar(rest, candidates, like)))
 
-    named = signed.select("doc_id", "digest").join(texts.select("digest", "id"), "digest").join(joined, "id", "left")
-    found = named.select("doc_id", F.coalesce("component", "id").alias("component_id")).distinct()
-    return (rows.select("doc_id").join(found, "doc_id", "left")
-            .withColumn("kept", F.coalesce(F.col("component_id") == F.col("doc_id"), F.lit(True))))
+    firsts = texts.select(F.col("id").alias("component"), F.col("holder").alias("component_id"))
+    named = (texts.select("id", "digest").join(joined, "id", "left").withColumn("component", F.coalesce("component", "id"))
+             .join(firsts, "component").select("digest", "component_id", (F.col("id") == F.col("component")).alias("first")))
+    found = signed.select("doc_id", "digest").join(named, "digest").select(
+        "doc_id", "digest", "component_id", (F.col("first") & (F.col("component_id") == F.col("doc_id"))).alias("kept"))
+    return found.union(rows.where("doc_id is null").select("doc_id", digest, F.lit(None).cast("long"), F.lit(True)))

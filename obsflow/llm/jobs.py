@@ -78,7 +78,7 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group all documents that share at least 0.8 of their five-word shingles."""
-    return bagminhash.near_documents(spark, table(spark, data_dir, "documents"))
+    return bagminhash.near_documents(spark, table(spark, data_dir, "documents")).select("doc_id", "component_id", "kept")
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

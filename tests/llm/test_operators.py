@@ -10,6 +10,7 @@ import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from obsflow.llm import (bagminhash, chains, maxscore, packing, pieces, polytope, resampling, suffixes, tokenfiles, warc,
                          wordtokens)
 from obsflow.session import workspace
@@ -148,6 +149,17 @@ def test_edited_copies_match_brute_force(spark):
     assert 1 < len(set(component)) < 40 and got == dict(enumerate(component))
 
 
+def test_texts_that_share_a_doc_id(spark):
+    one, two, three = (" ".join(f"{c}{i}" for i in range(60)) for c in "abc")
+    rows = [(1, one), (5, one), (5, two), (6, three), (6, three + " end"), (7, two), (7, two), (None, one)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = Counter((r.doc_id, r.component_id, r.kept) for r in bagminhash.near_documents(spark, docs).collect())
+    assert got == Counter([(1, 1, True), (5, 1, False), (5, 5, True), (6, 6, True), (6, 6, False), (7, 5, False), (7, 5, False),
+                           (None, None, True)])
+    left = [tuple(r) for r in corpus_pipeline.drop_near_copies(spark, docs, "").collect()]
+    assert len(left) == 4 and {(1, one), (5, two), (None, one)} < set(left)
+
+
 def test_parities_never_differ_more_than_texts():
     pick = random.Random(4)
     texts = [" ".join(pick.choices("abcd", k=pick.randint(0, 400))) for _ in range(40)]
