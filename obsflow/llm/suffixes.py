@@ -6,12 +6,14 @@ passages with the same smallest piece travel together as one stretch of text.
 
 1. Documents are stored in packs of a few megabytes.
 2. Each pack lists its pieces; buckets tell which of them other packs hold too.
-3. Each pack sends its stretches with such pieces, equal ones once.
+3. Each pack sends its stretches with such pieces, equal ones once. Stretches
+   with one hash are compared byte by byte.
 4. A bucket sorts all suffixes of its stretches. Two suffixes are compared by
    binary search over prefix hashes for their common extension, so a comparison
-   takes a few steps however much they share. Neighbours that agree in LENGTH
-   bytes, checked byte by byte, hold the same passage; the smallest document of
-   each such group is its first holder.
+   takes a few steps however much they share. The order is checked byte by byte,
+   and replaced by a sort of the bytes where hashes misled it. Neighbours that
+   agree in LENGTH bytes hold the same passage; the smallest document of each
+   such group is its first holder.
 5. Each pack removes the passages whose first holder is a smaller document.
 
 A passage found in very many documents costs one entry for each pack.
@@ -32,6 +34,8 @@ from obsflow.llm.texts import mix, powers, prefix_hashes, slices, text_bytes
 from obsflow.session import workspace
 
 LENGTH = 50
+#: Where eight bytes are read at a time to compare whole passages.
+STEPS = (*range(0, LENGTH - 8, 8), LENGTH - 8)
 PIECE = 16
 PACK_BYTES = 4 << 20
 #: Text of all packs for each bucket; about a third of it or less arrives there.
@@ -113,9 +117,16 @@ class Pack:
             x[keep] for x in (self.start, self.count, self.bucket, self.doc))
         prefix, end = prefix_hashes(self.data), self.start + self.count + LENGTH - 1
         content = mix((prefix[end] - prefix[self.start]) * powers(len(prefix))[1][self.start])
-        order = np.lexsort((self.doc, content, self.bucket))
-        new = np.ones(len(order), bool)
-        new[1:] = content[order][1:] != content[order][:-1]
+        other = None
+        while other is None or len(other):
+            order = np.lexsort((self.doc, content, self.bucket))
+            new = np.ones(len(order), bool)
+            new[1:] = content[order][1:] != content[order][:-1]
+            copy, first = order[~new], order[new][np.cumsum(new)[~new] - 1]
+            same = self.count[copy] == self.count[first]
+            same[same] = alike(self.data, self.start[copy[same]], self.start[first[same]], self.count[copy[same]] + LENGTH - 1)
+            other = copy[~same]
+            content[other] += np.uint64(1)  # different stretches with one hash part here
         self.number = np.empty(len(order), np.int64)
         self.number[order] = np.cumsum(new) - 1
         self.first = order[new]  # of each distinct stretch, where the smallest document holds it
@@ -180,6 +191,28 @@ def leading(data: np.ndarray, at: np.ndarray) -> np.ndarray:
     return np.lib.stride_tricks.sliding_window_view(data, 8)[at].copy().view(">u8").ravel().astype(np.uint64)
 
 
+def alike(data: np.ndarray, a: np.ndarray, b: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """Whether the ``size`` bytes from ``a`` and from ``b``, at least eight, are equal."""
+    same = np.ones(len(a), bool)
+    if len(a):
+        steps = (size + 7) // 8
+        which = np.repeat(np.arange(len(a)), steps)
+        step = np.arange(len(which)) - np.repeat(np.cumsum(steps) - steps, steps)
+        step = np.minimum(8 * step, size[which] - 8)
+        same[which[leading(data, a[which] + step) != leading(data, b[which] + step)]] = False
+    return same
+
+
+def neighbours(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, bool]:
+    """Which passages at ``at`` equal the one before, and whether all are in order of their bytes."""
+    same, ordered = np.ones(len(at) - 1, bool), True
+    for step in STEPS:
+        part = leading(data, at + step)
+        ordered = ordered and not (same & (part[1:] < part[:-1])).any()
+        same &= part[1:] == part[:-1]
+    return same, ordered
+
+
 def sort_suffixes(data: np.ndarray, at: np.ndarray) -> np.ndarray:
     """The suffixes at ``at`` in order of their first LENGTH bytes: 16 bytes as numbers, then mergesort of ties."""
     prefix = prefix_hashes(data)
@@ -223,12 +256,15 @@ def first_holders(data: np.ndarray, offsets: np.ndarray, docs: np.ndarray) -> np
     holder = np.full(len(data), NO_ID)
     if len(data) < LENGTH:
         return holder
-    at = sort_suffixes(data, np.flatnonzero(text[:len(data) - LENGTH + 1] == text[LENGTH - 1:]))
-    same = np.ones(len(at) - 1, bool)
-    for step in (*range(0, LENGTH - 8, 8), LENGTH - 8):
-        part = leading(data, at + step)
-        same &= part[1:] == part[:-1]
-    # A collision of hashes could part equal passages; it would show as neighbours out of order.
+    every = np.flatnonzero(text[:len(data) - LENGTH + 1] == text[LENGTH - 1:])
+    at = sort_suffixes(data, every)
+    same, ordered = neighbours(data, at)
+    found = np.zeros(len(data), bool)
+    found[at] = True
+    if not ordered or found.sum() < len(every):
+        # Different passages with one hash can part equal ones or take their place: sort by the bytes themselves.
+        at = every[np.lexsort([leading(data, every + step) for step in reversed(STEPS)])]
+        same, _ = neighbours(data, at)
     group = np.flatnonzero(np.append(True, ~same))
     holder[at] = np.repeat(np.minimum.reduceat(docs[text[at]], group), np.diff(group, append=len(at)))
     return holder

@@ -13,6 +13,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from obsflow.llm import (bagminhash, chains, maxscore, packing, pieces, polytope, resampling, suffixes, tokenfiles, warc,
                          wordtokens)
+from obsflow.llm.texts import span_hashes
 from obsflow.session import workspace
 
 WORDS = "stars rise over the quiet dome while seeing improves, and a camera counts photons. Ünïted é it's 42".split(" ")
@@ -122,6 +123,21 @@ def test_repeated_passages_match_brute_force(spark, monkeypatch):
         assert (got[i].n_bytes, got[i].n_removed) == (len(data), gone.sum())
 
 
+def test_passages_with_one_hash(spark):
+    # Made-up passages: 17 bytes differ so that the polynomial hashes agree.
+    apart = [7, 3, 4, 6, -4, -3, 0, 0, 1, -4, -4, 6, -3, -5, -5, 2, 3]
+    one = "sixteen letters " + "m" * 17 + "and a common end."
+    two = one[:16] + "".join(chr(ord("m") + d) for d in apart) + one[33:]
+    texts = [one, two, "y" + one, "z" + two]
+    prefix = suffixes.prefix_hashes(np.frombuffer((one + two).encode(), np.uint8))
+    assert len(set(span_hashes(prefix, np.array([0, 50]), np.array([50, 100])).tolist())) == 1
+    data, offsets = suffixes.text_bytes(pa.array(texts))
+    assert suffixes.first_holders(data, offsets, np.arange(4))[[0, 50, 101, 152]].tolist() == [0, 1, 0, 1]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    got = {r.doc_id: bytes(r.kept).decode() for r in suffixes.remove_repeats(spark, docs).collect()}
+    assert got == {0: one, 1: two, 2: "y", 3: "z"}
+
+
 def test_near_documents(spark, docs):
     got = {r.doc_id: (r.component_id, r.kept) for r in bagminhash.near_documents(spark, docs).collect()}
     n = len(made_up_texts())
