@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from obsflow.llm import bagminhash, chains, maxscore, packing, pieces, polytope, resampling, suffixes, tokenfiles, warc, wordtokens
+from obsflow.llm import alignment, bagminhash, chains, maxscore, packing, pieces, polytope, resampling, suffixes, tokenfiles, warc, wordtokens
 from obsflow.session import workspace
 
 
@@ -38,9 +38,8 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def piece_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode all documents into pieces, decode them again, and return digests of the ids and of the text."""
-    model = pieces.model_path()
-    encoded = pieces.encode_pieces(table(spark, data_dir, "documents").select("doc_id", "text"), model)
-    return pieces.decode_pieces(encoded, model).select(
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    return pieces.recode_pieces(docs, pieces.model_path()).select(
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
@@ -86,3 +85,9 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = table(spark, data_dir, "documents").select("doc_id", "text")
     return suffixes.remove_repeats(spark, docs).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare how a byte-level and a SentencePiece tokenizer cut all documents, with counts of linked ids."""
+    return alignment.align_tokens(spark, table(spark, data_dir, "documents"), workspace(spark, "alignment"),
+                                  alignment.byte_tokenizer_path(), pieces.model_path())

@@ -119,13 +119,20 @@ def pieces(path: str) -> Pieces:
     return Pieces(path)
 
 
-def encode_pieces(docs: DataFrame, model: str, text: str = "text", ids: str = "ids") -> DataFrame:
-    """Add ``ids``: each text (null: empty) encoded with begin and end ids, unsigned 32-bit, little-endian."""
+def _encode(model: str, column: pa.Array) -> pa.Array:
+    return pa.array(pieces(model).encode([x or "" for x in column.to_pylist()]), pa.binary())
+
+
+def _decode(model: str, column: pa.Array) -> pa.Array:
+    return pa.array([None if x is None else pieces(model).decode(x) for x in column.to_pylist()], pa.string())
 
-    def encode(column: pa.Array) -> pa.Array:
-        return pa.array(pieces(model).encode([x or "" for x in column.to_pylist()]), pa.binary())
 
-    return docs.withColumn(ids, text_udf(encode, "binary")(F.col(text)))
+def encode_pieces(docs: DataFrame, model: str, text: str = "text", ids: str = "ids") -> DataFrame:
+    """Add ``ids``: each text (null: empty) encoded with begin and end ids, unsigned 32-bit, little-endian.
+
+    Rows that repeat are each encoded, and an empty table stays empty.
+    """
+    return docs.withColumn(ids, text_udf(lambda column: _encode(model, column), "binary")(F.col(text)))
 
 
 def decode_pieces(encoded: DataFrame, model: str, ids: str = "ids", text: str = "decoded") -> DataFrame:
@@ -133,6 +140,17 @@ def decode_pieces(encoded: DataFrame, model: str, ids: str = "ids", text: str =
 
     def run(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for column in columns:
-            yield pa.array([None if x is None else pieces(model).decode(x) for x in column.to_pylist()], pa.string())
+            yield _decode(model, column)
 
     return encoded.withColumn(text, F.arrow_udf(run, "string")(F.col(ids)))
+
+
+def recode_pieces(docs: DataFrame, model: str, text: str = "text") -> DataFrame:
+    """Add ``ids`` and ``decoded`` as ``encode_pieces`` and ``decode_pieces`` do, with one Python worker for both."""
+
+    def recode(column: pa.Array) -> pa.Array:
+        ids = _encode(model, column)
+        return pa.StructArray.from_arrays([ids, _decode(model, ids)], ["ids", "decoded"])
+
+    both = text_udf(recode, "ids binary, decoded string")(F.col(text))
+    return docs.select("*", F.inline(F.array(both)).alias("ids", "decoded"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 from functools import lru_cache
 
@@ -9,9 +10,17 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
+from obsflow.llm.texts import LOWER, SPACES, text_bytes
+from obsflow.llm.words import WordTable, word_spans
+
 TOKENIZER_FILE = "word_bpe_49k.json"
-CACHED_WORDS = 800_000
-CACHED_LENGTH = 64
+#: The rules under which a text's ids are those of its words: white space parts words, letters and marks are apart.
+NORMALIZER = ["NFC", {"Regex": r"\s+"}, "Lowercase"]
+PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+#: Class of each byte: 0 for white space.
+PRINTED = np.array([byte not in SPACES for byte in range(256)], np.uint8)
+LETTERS = np.array([chr(byte).isascii() and chr(byte).isalpha() for byte in range(256)])
+MARKS = np.array([chr(byte) in ".," for byte in range(256)])
 
 
 def tokenizer_path(folder: str | None = None) -> str:
@@ -22,67 +31,64 @@ def tokenizer_path(folder: str | None = None) -> str:
 class WordTokens:
     """Encodes texts with a tokenizer that never joins text across white space.
 
-    Texts are cut at blanks and line feeds, and each distinct word is encoded by
-    the tokenizers library once, so the ids equal those of the whole text. The
-    table of words is emptied when it is full.
+    Texts are cut at ASCII white space, and between an ASCII letter and a full stop or comma, where the tokenizer
+    always parts them. The tokenizers library encodes each distinct word once, so the ids equal those of the whole text.
     """
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.library = Tokenizer.from_file(path)
-        self.known: dict[str, bytes] = {}
-        self.stems: dict[str, bytes] = {}
+        rules = json.loads(self.library.to_str())
+        steps = [step.get("pattern", step["type"]) for step in (rules["normalizer"] or {}).get("normalizers", [])]
+        split = (rules["pre_tokenizer"] or {}).get("pretokenizers", [{}])[0].get("pattern")
+        if steps != NORMALIZER or split != {"Regex": PATTERN} or rules["post_processor"]:
+            raise ValueError("only tokenizers that lower-case texts and cut them into words and marks are supported")
         self.ends = np.zeros(self.library.get_vocab_size(), bool)  # ids of pieces that end a word
         for piece, i in self.library.get_vocab().items():
             self.ends[i] = piece.endswith("</w>")
-
-    def add_stems(self, stems: list[str]) -> None:
-        """Encode new stems. Those of letters go to the library many at once, as one text, which is faster."""
-        plain = [stem for stem in stems if stem.isalpha() and max(stem) < "\u0250"]
-        other = list(set(stems) - set(plain))
-        lines = [" ".join(plain[i:i + 64]) for i in range(0, len(plain), 64)]
+        self.table = WordTable(self.encode_words, [np.uint32])
+
+    def encode_words(self, words: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
+        """Ids of distinct words. Those of ASCII letters go to the library many at once, as one text, which is faster."""
+        plain = np.array([word.isascii() and word.isalpha() for word in words], bool)
+        some = [word for word, x in zip(words, plain) if x]
+        lines = [" ".join(some[i:i + 64]) for i in range(0, len(some), 64)]
+        other = [word for word, x in zip(words, plain) if not x]
         found = self.library.encode_batch_fast(lines + other, add_special_tokens=False)
-        ids = np.array([i for line in found[:len(lines)] for i in line.ids], "<u4")
-        cuts = [0, *(4 * (np.flatnonzero(self.ends[ids]) + 1)).tolist()]
-        data = ids.tobytes()
-        self.stems.update(zip(plain, (data[a:b] for a, b in zip(cuts, cuts[1:])), strict=True))
-        self.stems.update((stem, np.array(x.ids, "<u4").tobytes()) for stem, x in zip(other, found[len(lines):]))
-
-    def parts(self, word: str) -> tuple[str, str]:
-        """A word's letters in lower case and the mark after them, which the tokenizer encodes apart.
-
-        Words with other characters, or with letters whose lower case depends on the Unicode version or on the
-        letters around them, stay whole.
-        """
-        stem, mark = (word[:-1], word[-1]) if word[-1:] in (".", ",") else (word, "")
-        return (stem.lower(), mark) if stem.isalpha() and max(stem) < "\u0250" else (word, "")
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Ids of each text as little-endian unsigned 32-bit integers."""
-        words = [text.replace("\n", " ").split(" ") for text in texts]
-        for table in (self.known, self.stems):
-            if len(table) > CACHED_WORDS:
-                table.clear()
-        new = {word: self.parts(word) for word in set().union(*words).difference(self.known)}
-        stems = list({part for parts in new.values() for part in parts}.difference(self.stems))
-        self.add_stems(stems)
-        for word, (stem, mark) in new.items():
-            self.known[word] = self.stems[stem] + self.stems[mark]
-        ids = [b"".join(map(self.known.__getitem__, row)) for row in words]
-        for table, added in ((self.known, new), (self.stems, stems)):
-            for word in added:
-                if len(word) > CACHED_LENGTH:
-                    del table[word]
-        return ids
-
-
-@lru_cache(maxsize=2)
+        joined = np.array([i for line in found[:len(lines)] for i in line.ids], np.uint32)
+        length = np.empty(len(words), np.int64)
+        length[plain] = np.diff(np.flatnonzero(self.ends[joined]), prepend=-1)
+        length[~plain] = [len(x.ids) for x in found[len(lines):]]
+        from_lines = np.repeat(plain, length)
+        ids = np.empty(len(from_lines), np.uint32)
+        ids[from_lines] = joined
+        ids[~from_lines] = [i for x in found[len(lines):] for i in x.ids]
+        return [(ids, length)]
+
+    def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of the texts in ``data``, and the offsets at which each text's ids begin and end."""
+        if b"<|" not in data.tobytes():  # such strings can be special tokens, which capital letters are not
+            data = LOWER[data]
+        start, end, row = word_spans(data, offsets, PRINTED)
+        cut = np.flatnonzero(MARKS[data[1:]] & LETTERS[data[:-1]]) + 1
+        cut = cut[~np.isin(cut, offsets, assume_unique=False)]
+        start = np.sort(np.concatenate([start, cut]))
+        end = np.sort(np.concatenate([end, cut]))
+        rows = self.table.rows(data, start, end)
+        ids = self.table.columns[0]
+        before = np.concatenate([[0], np.cumsum(ids.length(rows))])
+        return ids.take(rows), before[np.searchsorted(start, offsets)]
+
+
+@lru_cache(maxsize=1)
 def word_tokens(path: str) -> WordTokens:
     """One encoder for each Python worker, kept between its tasks."""
     return WordTokens(path)
 
 
 def encode_column(path: str, column: pa.Array, end_id: int) -> list[bytes]:
-    """Ids of each text (null: empty) with the end id after them."""
-    end = np.array([end_id], "<u4").tobytes()
-    return [ids + end for ids in word_tokens(path).encode([text or "" for text in column.to_pylist()])]
+    """Ids of each text (null: empty) with the end id after them, as little-endian unsigned 32-bit integers."""
+    ids, cuts = word_tokens(path).encode(*text_bytes(column))
+    data, end = ids.astype("<u4").tobytes(), np.array([end_id], "<u4").tobytes()
+    cuts = (4 * cuts).tolist()
+    return [data[a:b] + end for a, b in zip(cuts, cuts[1:])]
