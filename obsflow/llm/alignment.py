@@ -21,12 +21,11 @@ from itertools import groupby, repeat
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from obsflow.llm.files import open_file, write_file
+from obsflow.llm.files import open_file, pack_arrays, unpack_arrays, write_file
 from obsflow.llm.pieces import Pieces
 from obsflow.llm.texts import slices, text_bytes
 from obsflow.llm.words import WordTable
@@ -192,19 +191,6 @@ def aligner(first: str, second: str) -> Aligner:
     return Aligner(first, second)
 
 
-def _pack(*arrays: np.ndarray) -> bytes:
-    return zstandard.compress(b"".join([np.array([len(x) for x in arrays], "<i8").tobytes(), *(x.tobytes() for x in arrays)]), 1)
-
-
-def _unpack(data: bytes, *kinds: str) -> list[np.ndarray]:
-    data, out = zstandard.decompress(data), []
-    at = 8 * len(kinds)
-    for n, kind in zip(np.frombuffer(data[:at], "<i8").tolist(), kinds):
-        out.append(np.frombuffer(data, kind, n, at))
-        at += out[-1].nbytes
-    return out
-
-
 def write_runs(docs: DataFrame, folder: str, first: str, second: str, radix_bits: int,
                links_per_spill: int = LINKS_PER_SPILL) -> None:
     """Write all pair-document records to ``folder``; ``folder/runs`` lists each run's distinct pairs and their counts."""
@@ -219,13 +205,13 @@ def write_runs(docs: DataFrame, folder: str, first: str, second: str, radix_bits
         totals = np.add.reduceat(times, starts)
         cuts = np.searchsorted(pairs.astype(np.int64) >> 32 - radix_bits, np.arange((1 << radix_bits) + 1))
         records = np.append(starts, len(pair))[cuts]
-        parts = [_pack(np.array([i or 0 for i in ids], "<i8"), np.array([i is None for i in ids]),
+        parts = [pack_arrays(np.array([i or 0 for i in ids], "<i8"), np.array([i is None for i in ids]),
                        np.concatenate(counts).astype("<i8").reshape(-1),
                        np.frombuffer("".join(hashes).encode(), np.uint8), np.array(list(map(len, hashes)), np.uint8))]
-        parts += [_pack(docs_held[i:j].astype("<u4"), doc[k:m].astype("<u4"), times[k:m].astype("<u4"))
+        parts += [pack_arrays(docs_held[i:j].astype("<u4"), doc[k:m].astype("<u4"), times[k:m].astype("<u4"))
                   for i, j, k, m in zip(cuts, cuts[1:], records, records[1:])]
         address = write_file(folder, ".runs", [np.array(list(map(len, parts)), "<i8").tobytes(), *parts])
-        runs = [(address, r, _pack(pairs[i:j].astype("<u4"), totals[i:j].astype("<i8")))
+        runs = [(address, r, pack_arrays(pairs[i:j].astype("<u4"), totals[i:j].astype("<i8")))
                 for r, (i, j) in enumerate(zip(cuts.tolist(), cuts[1:].tolist())) if j > i or not r]
         return pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*runs)], ["file", "radix", "pairs"])
 
@@ -250,7 +236,7 @@ def write_runs(docs: DataFrame, folder: str, first: str, second: str, radix_bits
 
 def merge_runs(table: pa.Table) -> pa.Table:
     """Count the pairs of one radix over all runs; each run gets its pairs' totals back, doubled, plus 1 for the best of a second id."""
-    runs = [_unpack(data, "<u4", "<i8") for data in table.column("pairs").to_pylist()]
+    runs = [unpack_arrays(data, "<u4", "<i8") for data in table.column("pairs").to_pylist()]
     out = [np.empty(len(pairs), np.int64) for pairs, _ in runs]
     filled = [0] * len(runs)
 
@@ -270,7 +256,7 @@ def merge_runs(table: pa.Table) -> pa.Table:
                 out[number][filled[number]] = 2 * total + (total == best)
                 filled[number] += 1
     return pa.table({"file": table.column("file"), "radix": table.column("radix"),
-                     "totals": pa.array([_pack(x) for x in out], pa.binary())})
+                     "totals": pa.array([pack_arrays(x) for x in out], pa.binary())})
 
 
 def add_up(table: pa.Table) -> pa.Table:
@@ -278,12 +264,12 @@ def add_up(table: pa.Table) -> pa.Table:
     totals = dict(zip(table.column("radix").to_pylist(), table.column("totals").to_pylist()))
     with open_file(table.column("file")[0].as_py()) as file:
         sizes = np.frombuffer(file.read(8 * (1 + table.column("radixes")[0].as_py())), "<i8").tolist()
-        ids, missing, counts, hashes, lengths = _unpack(file.read(sizes[0]), "<i8", "?", "<i8", "u1", "u1")
+        ids, missing, counts, hashes, lengths = unpack_arrays(file.read(sizes[0]), "<i8", "?", "<i8", "u1", "u1")
         added = np.zeros((2, len(ids)), np.int64)
         for radix, size in enumerate(sizes[1:]):
-            held, doc, times = _unpack(file.read(size), "<u4", "<u4", "<u4")
+            held, doc, times = unpack_arrays(file.read(size), "<u4", "<u4", "<u4")
             if len(doc):
-                total = np.repeat(_unpack(totals[radix], "<i8")[0], held)
+                total = np.repeat(unpack_arrays(totals[radix], "<i8")[0], held)
                 np.add.at(added[0], doc, times * (total & 1))
                 np.add.at(added[1], doc, times * (total >> 1))
     cuts = np.cumsum(lengths, dtype=np.int64).tolist()

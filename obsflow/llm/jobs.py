@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from obsflow.llm import alignment, bagminhash, chains, maxscore, packing, pieces, polytope, resampling, suffixes, tokenfiles, warc, wordtokens
+from obsflow.llm import alignment, bagminhash, chains, maxscore, packing, phrases, pieces, polytope, ranking, resampling, suffixes, tokenfiles, warc, wordtokens
 from obsflow.session import workspace
 
 
@@ -91,3 +91,17 @@ def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare how a byte-level and a SentencePiece tokenizer cut all documents, with counts of linked ids."""
     return alignment.align_tokens(spark, table(spark, data_dir, "documents"), workspace(spark, "alignment"),
                                   alignment.byte_tokenizer_path(), pieces.model_path())
+
+
+def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find all documents that hold ten consecutive words of a benchmark item, and count the words inside such passages."""
+    found = phrases.find_passages(spark, table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"),
+                                  workspace(spark, "positions"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best by their words."""
+    return ranking.search(spark, table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"),
+                          workspace(spark, "ranking"), k=50)

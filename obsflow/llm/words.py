@@ -6,7 +6,7 @@ from collections.abc import Callable, Sequence
 
 import numpy as np
 
-from obsflow.llm.texts import mix
+from obsflow.llm.texts import LOWER, WORDS_AND_MARKS, mix
 
 #: Weights of a word's bytes: those within a block of this many bytes, and those of its blocks.
 BLOCK = 4096
@@ -46,6 +46,12 @@ def take(flat: np.ndarray, start: np.ndarray, length: np.ndarray) -> np.ndarray:
     return flat[np.arange(ends[-1] if len(ends) else 0) + np.repeat(start - ends + length, length)]
 
 
+def term_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hash and row of every term: a longest run of digits, letters and non-ASCII characters, A to Z in lower case."""
+    start, end, row = word_spans(data, offsets, WORDS_AND_MARKS == 1)
+    return word_hashes(LOWER[data], start, end), row
+
+
 class Ragged:
     """Rows of different lengths in one flat array."""
 
