@@ -19,7 +19,7 @@ def like_pattern(col: Column, pattern: str) -> Column:
 def json_scalar(col: Column) -> Column:
     """A column as JSON text: strings quoted and escaped, times in feed form, NULL as null."""
     text = F.to_json(F.array(col), {"timestampFormat": FEED_TIME})
-    return F.regexp_extract(text, r"^\[(.*)\]$", 1)
+    return F.substring(text, F.lit(2), F.length(text) - 2)
 
 
 def row_json(*named: tuple[str, Column], json_columns: tuple[str, ...] = ()) -> Column:

@@ -33,16 +33,21 @@ def distinct_counts(df: DataFrame, ts: str = "ts") -> DataFrame:
 def time_rank(df: DataFrame, ts: str = "ts", out: str = "ts_rank",
               bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Add ``out`` = 1 + number of rows with a smaller ``ts`` (NULL for NULL ``ts``)."""
-    counts = distinct_counts(df, ts).withColumn("_b", bucket_of(F.col(ts), bucket_seconds))
+    return df.join(ranks_of_counts(distinct_counts(df, ts), ts, out, bucket_seconds), ts, "left")
+
+
+def ranks_of_counts(counts: DataFrame, ts: str = "ts", out: str = "ts_rank",
+                    bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+    """Each distinct ``ts`` with its rank, from the numbers of rows ``_n`` that ``distinct_counts`` gives."""
+    counts = counts.withColumn("_b", bucket_of(F.col(ts), bucket_seconds))
     totals = counts.groupBy("_b").agg(F.sum("_n").alias("_bn"))
     before = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select("_b", F.coalesce(F.sum("_bn").over(before), F.lit(0)).alias("_off"))
     inside = Window.partitionBy("_b").orderBy(ts).rowsBetween(Window.unboundedPreceding, -1)
     # A left join keeps both uses of ``counts`` identical, so Spark computes them once.
-    ranks = (counts.withColumn("_in", F.coalesce(F.sum("_n").over(inside), F.lit(0)))
-             .join(offsets, "_b", "left")
-             .select(ts, (F.lit(1) + F.coalesce(F.col("_off"), F.lit(0)) + F.col("_in")).cast("bigint").alias(out)))
-    return df.join(ranks, ts, "left")
+    return (counts.withColumn("_in", F.coalesce(F.sum("_n").over(inside), F.lit(0)))
+            .join(offsets, "_b", "left")
+            .select(ts, (F.lit(1) + F.coalesce(F.col("_off"), F.lit(0)) + F.col("_in")).cast("bigint").alias(out)))
 
 
 def next_distinct(values: DataFrame, ts: str = "ts", out: str = "next_ts",
@@ -104,7 +109,12 @@ def next_timestamp(df: DataFrame, ts: str = "ts", out: str = "next_ts",
     the next greater value (NULL after the last). The pairs follow from the number
     of rows for each ``ts``; a large number is written in chunks by several tasks.
     """
-    counts = df.groupBy(ts).agg(F.count(F.lit(1)).alias("_n"))
+    return pairs_of_counts(df.groupBy(ts).agg(F.count(F.lit(1)).alias("_n")), ts, out, bucket_seconds)
+
+
+def pairs_of_counts(counts: DataFrame, ts: str = "ts", out: str = "next_ts",
+                    bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+    """The pairs of ``next_timestamp`` from the number of rows ``_n`` of each distinct ``ts``."""
     following = next_distinct(counts.where(F.col(ts).isNotNull()), ts, "_next", bucket_seconds)
     counts = following.unionByName(counts.where(F.col(ts).isNull()), allowMissingColumns=True)
     chunk = F.explode(F.sequence(F.lit(0), F.floor((F.col("_n") - 1) / COPIES_PER_CHUNK).cast("int")))

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from obsflow.functions.payload import field_of, parse_fields
-from obsflow.functions.timefmt import format_timestamp
+from obsflow.functions.timefmt import format_timestamp, night_of
 from obsflow.presets import (COMBINED_COLUMNS, LOG_COLUMNS, LOG_FIELDS, OBSNAME_FIELD, REPORT_FIELDS,
                              TELEMETRY_COLUMNS, Field)
 
@@ -67,9 +67,9 @@ def _padded(df: DataFrame, values: dict[str, Column], order: Sequence[str]) -> D
 
 
 def project_comments(log: DataFrame, order: Sequence[str] = COMBINED_COLUMNS) -> DataFrame:
-    """Operator log rows as comment rows: ``ts_utc`` and the ``message`` text, NULL padded."""
+    """Operator log rows as comment rows: ``ts_utc`` and the ``message`` text, NULL padded; ``order`` can name ``night`` too."""
     parsed = with_payload(log, [Field("comments_changes", "", None, (("message",),))])
-    return _padded(parsed, {"ts_utc": format_timestamp(F.col("ts")),
+    return _padded(parsed, {"ts_utc": format_timestamp(F.col("ts")), "night": night_of(F.col("ts")),
                             "comments_changes": F.col(_PARSED).getField("message")}, order)
 
 

@@ -16,15 +16,17 @@ from pyspark.sql import functions as F
 
 from obsflow.functions.payload import json_text
 from obsflow.operators import aggregates as agg
-from obsflow.operators import changes, filters, ordering, projections, quality
+from obsflow.operators import changes, filters, ordering, projections, quality, timeline
 from obsflow.operators import periods as per
 from obsflow.functions.scalar import like_pattern
-from obsflow.plans import loads, reports, rollover
+from obsflow.plans import loads, nights, reconcile, reports, rollover
+from obsflow.plans.archive import Archive
 from obsflow.plans.rollover import MonthCatalog
-from obsflow.presets import TELEM_CHANNEL, USER_LOG_CHANNEL
-from obsflow.schema import RAW_TELEM, RAW_USER_LOG
+from obsflow.presets import LOG_COLUMNS, REPORT_FIELDS, STATUS_FIELDS, TELEM_CHANNEL, USER_LOG_CHANNEL
+from obsflow.schema import RAW_TELEM, RAW_USER_LOG, STORED_TELEM
 from obsflow.session import new_database, prepare, workspace
-from obsflow.streaming import feeds, route, stateful
+from obsflow.streaming import arrivals, feeds, route, stateful
+from obsflow.sources.quiet import QuietStore
 from obsflow.sources.store import INIT_BATCH, LOG_STORE, TELEM_STORE, MonthlyStore, in_range
 from obsflow.sources.tables import Tables, scan_raw
 
@@ -323,6 +325,36 @@ def comment_context_asof(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.context_asof(notes, {"fwsci1_preset": fw, "camsci1_exptime": cam})
 
 
+def instrument_state_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The state of the whole instrument at every moment the curated store has a reading."""
+    return timeline.state_timeline(_stored_telem(_tables(spark, data_dir)))
+
+
+def open_shutter_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hours each science camera had its shutter open while observing, per target and filter."""
+    wanted = ("obsname", "observing", "camsci1_shutter_state", "camsci2_shutter_state", "fwsci1", "fwsci2")
+    fields = [f for f in STATUS_FIELDS + REPORT_FIELDS if f.column in wanted]
+    cameras = {camera: ((F.col("observing") == "true") & (F.col(f"{camera}_shutter_state") == "OPEN"),
+                        (F.col("obsname"), F.col(wheel)))
+               for camera, wheel in (("camsci1", "fwsci1"), ("camsci2", "fwsci2"))}
+    return timeline.time_in_state(_stored_telem(_tables(spark, data_dir)), fields, cameras, ("camera", "obsname", "filter_preset"))
+
+
+def reconcile_telemetry_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows missing from the curated store and rows stored too often, per device and listed month."""
+    t = _tables(spark, data_dir)
+    months = t.month_catalog().where(F.col("table_name") == "telem_stored").select("month")
+    return reconcile.reconcile(t.telem(), _stored_telem(t), months, f"{new_database(spark, 'reconcile')}.telem_missing", INIT_BATCH)
+
+
+def nightly_observation_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The observation log of every night, written as one log a night and read back."""
+    t = _tables(spark, data_dir)
+    table = f"{new_database(spark, 'nights')}.observation_logs"
+    nights.write_nightly_logs(nights.nightly_logs(_stored_telem(t), _stored_log(t)), table)
+    return spark.table(table).select("night", *LOG_COLUMNS)
+
+
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw telemetry rows that arrived after their own month had ended."""
     return quality.late_arrivals(_tables(spark, data_dir).telem())
@@ -429,6 +461,25 @@ def compact_months(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read_with_month()
 
 
+def concurrent_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a reader finds in each month before, during and after its compaction."""
+    store = _adopt_telem(spark, _tables(spark, data_dir), "quiet")
+    quiet, seen = QuietStore(store), []
+
+    def look(month: str, moment: str) -> None:
+        copies = quiet.read().where(F.col("month") == month).groupBy(*TELEM_STORE.names).agg(F.count(F.lit(1)).alias("n"))
+        seen.append((month, moment, *copies.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()))
+
+    for month in store.months():
+        look(month, "before")
+        quiet.write(month)
+        quiet.switch(month)
+        look(month, "during")
+        quiet.clean(month)
+        look(month, "after")
+    return spark.createDataFrame(seen, "month string, moment string, row_count long, distinct_rows long")
+
+
 def existing_months_only(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw telemetry whose month exists in the curated store's catalog."""
     t = _tables(spark, data_dir)
@@ -444,35 +495,47 @@ ENSURE_AS_OF = "2025-02-10"
 SCHEDULE_RUNS = ("2024-10-01", "2024-11-01", "2024-12-01", "2025-01-01", "2025-02-01")
 
 
-def _catalog_with_stores(spark: SparkSession, t: Tables, purpose: str, with_rows: bool = True) -> MonthCatalog:
-    """The catalog installed over fresh stores: curated rows loaded, listed months created."""
+def _expiring(t: Tables, as_of: str, catch_up: bool = False) -> list[str]:
+    """The months that a run of the monthly routine drops."""
+    actions = rollover.plan_rollover(t.month_catalog(), as_of, catch_up=catch_up).where(F.col("action") == "dropped")
+    return [r[0] for r in actions.select("month").distinct().collect()]
+
+
+def _catalog_with_stores(spark: SparkSession, t: Tables, purpose: str, months: list[str] | None = None,
+                         tables: tuple[str, ...] = ("telem_stored", "user_log_stored")) -> MonthCatalog:
+    """The catalog installed over fresh stores: listed months created, and rows of ``tables`` loaded.
+
+    Only rows of ``months`` are loaded where given, those that the job acts on.
+    """
     db = new_database(spark, purpose)
     stores = {
         "telem_stored": MonthlyStore(spark, f"{db}.telem_stored", TELEM_STORE).create(),
         "user_log_stored": MonthlyStore(spark, f"{db}.user_log_stored", LOG_STORE).create(),
         "test_telem_stored": MonthlyStore(spark, f"{db}.test_telem_stored", TELEM_STORE).create(),
     }
-    if with_rows:
-        loads.adopt(spark, t.telem_stored(), stores["telem_stored"].table, TELEM_STORE)
-        loads.adopt(spark, t.user_log_stored(), stores["user_log_stored"].table, LOG_STORE)
+    for name in tables:
+        rows = getattr(t, name)()
+        loads.adopt(spark, rows if months is None else rows.where(F.col("month").isin(months)), stores[name].table, stores[name].kind)
     return MonthCatalog(spark, f"{db}.month_catalog", stores).install(t.month_catalog())
 
 
 def monthly_rollover(spark: SparkSession, data_dir: str) -> DataFrame:
     """One run of the monthly routine for every stored table; returns its actions."""
-    cat = _catalog_with_stores(spark, _tables(spark, data_dir), "rollover")
+    t = _tables(spark, data_dir)
+    cat = _catalog_with_stores(spark, t, "rollover", _expiring(t, ROLLOVER_AS_OF))
     return cat.run(ROLLOVER_AS_OF)
 
 
 def monthly_rollover_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly routine with catch-up: every month older than the previous one is expired."""
-    cat = _catalog_with_stores(spark, _tables(spark, data_dir), "catch_up")
+    t = _tables(spark, data_dir)
+    cat = _catalog_with_stores(spark, t, "catch_up", _expiring(t, ROLLOVER_AS_OF, catch_up=True))
     return cat.run(ROLLOVER_AS_OF, catch_up=True)
 
 
 def ensure_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current and next months created where missing; returns the months created."""
-    cat = _catalog_with_stores(spark, _tables(spark, data_dir), "ensure", with_rows=False)
+    cat = _catalog_with_stores(spark, _tables(spark, data_dir), "ensure", tables=())
     actions = rollover.plan_rollover(cat.read(), ENSURE_AS_OF).where(F.col("action") == "created").checkpoint()
     cat.apply(actions, ENSURE_AS_OF)
     return actions
@@ -480,15 +543,25 @@ def ensure_months(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def expire_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """The month two before the current one dropped from every table; returns the months dropped."""
-    cat = _catalog_with_stores(spark, _tables(spark, data_dir), "expire")
+    t = _tables(spark, data_dir)
+    cat = _catalog_with_stores(spark, t, "expire", _expiring(t, ROLLOVER_AS_OF))
     actions = rollover.plan_rollover(cat.read(), ROLLOVER_AS_OF).where(F.col("action") == "dropped").checkpoint()
     cat.apply(actions, ROLLOVER_AS_OF)
     return actions
 
 
+def archive_expired_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The month that expires moved from every stored table to an archive; the archived rows, read back."""
+    t = _tables(spark, data_dir)
+    cat = _catalog_with_stores(spark, t, "archive", _expiring(t, ROLLOVER_AS_OF))
+    archive = Archive(cat, f"{cat.table}__archive")
+    archive.archive_expired(ROLLOVER_AS_OF)
+    return archive.read()
+
+
 def rollover_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalog after replaying the routine on the first of each month, with creation dates."""
-    cat = _catalog_with_stores(spark, _tables(spark, data_dir), "schedule", with_rows=False)
+    cat = _catalog_with_stores(spark, _tables(spark, data_dir), "schedule", tables=())
     created = {}
     for as_of in SCHEDULE_RUNS:
         actions = cat.run(as_of)
@@ -518,7 +591,7 @@ def month_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 def truncate_user_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The curated log store emptied with its months kept; rows left per listed month."""
     t = _tables(spark, data_dir)
-    cat = _catalog_with_stores(spark, t, "truncate")
+    cat = _catalog_with_stores(spark, t, "truncate", tables=("user_log_stored",))
     store = cat.stores["user_log_stored"]
     store.truncate()
     months = spark.createDataFrame([(m,) for m in store.months()], "month string")
@@ -594,6 +667,24 @@ def stream_device_month_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.table(f"{db}.device_month_counts")
 
 
+def stream_telemetry_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The telemetry report kept current by a stream over the curated store, after its last row."""
+    t = _tables(spark, data_dir)
+    table = f"{new_database(spark, 'live_report')}.telemetry_report"
+    stream = route.read_stream(spark, t.path("telem_stored"), STORED_TELEM)
+    arrivals.keep_report(stream, table, f"{workspace(spark, 'live_report')}/checkpoint")
+    return arrivals.read_report(spark, table)
+
+
+def live_observing_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observing periods kept current by a stream over raw telemetry, after its last row."""
+    t = _tables(spark, data_dir)
+    table = f"{new_database(spark, 'live_periods')}.heartbeats"
+    listed = t.month_catalog().where(F.col("table_name") == "telem_stored").select("month").distinct().collect()
+    arrivals.keep_periods(_telem_stream(spark, t), table, f"{workspace(spark, 'live_periods')}/checkpoint", [r[0] for r in listed])
+    return arrivals.read_periods(spark, table)
+
+
 def stream_dedupe_telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw telemetry streamed with later copies removed; the rows passed on."""
     t = _tables(spark, data_dir)

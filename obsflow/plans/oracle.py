@@ -342,7 +342,52 @@ SELECT n.night, coalesce(telemetry_rows, 0) AS telemetry_rows, coalesce(comments
 FROM n LEFT JOIN v USING (night) LEFT JOIN c USING (night) LEFT JOIN p USING (night) LEFT JOIN s USING (night)"""
 
 # Query name -> statement.
+_STATUS = ",\n  ".join([_OBSNAME, f"CASE WHEN device = 'observers' THEN {_f('observer')} END AS observer",
+                       f"CASE WHEN device = 'observers' THEN {_f('observing')} END AS observing"])
+_STATE_NAMES = ["obsname", "observer", "observing"] + [c.strip() for c in _TELEM_NAMES.split(",")]
+INSTRUMENT_STATE_TIMELINE = f"""WITH r AS (SELECT ts, msg, {_STATUS}, {_telemetry(True)} FROM telem_stored),
+m AS (SELECT ts, {", ".join(f"arg_max({c}, msg) FILTER ({c} IS NOT NULL) AS {c}" for c in _STATE_NAMES)} FROM r GROUP BY ts)
+SELECT ts, {", ".join(f"last_value({c} IGNORE NULLS) OVER w AS {c}" for c in _STATE_NAMES)} FROM m
+WINDOW w AS (ORDER BY ts ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"""
+OPEN_SHUTTER_TIME = f"""WITH s AS ({INSTRUMENT_STATE_TIMELINE}),
+h AS (SELECT *, coalesce(epoch_us(lead(ts) OVER (ORDER BY ts)) - epoch_us(ts), 0) AS held FROM s),
+c AS (SELECT 'camsci1' AS camera, obsname, fwsci1 AS filter_preset, held FROM h
+      WHERE observing = 'true' AND camsci1_shutter_state = 'OPEN'
+      UNION ALL SELECT 'camsci2', obsname, fwsci2, held FROM h WHERE observing = 'true' AND camsci2_shutter_state = 'OPEN')
+SELECT camera, obsname, filter_preset, sum(held) / 3600000000.0 AS hours FROM c GROUP BY ALL"""
+RECONCILE_TELEMETRY_STORE = f"""WITH l AS (SELECT DISTINCT month FROM month_catalog WHERE table_name = 'telem_stored'),
+a AS (SELECT ts, device, msg, ec, {_MONTH} AS month, 1 AS r, 0 AS s FROM telem WHERE {_BACKFILL_RULES}
+      UNION ALL SELECT ts, device, msg, ec, {_MONTH}, 0, 1 FROM telem_stored),
+n AS (SELECT ts, device, msg, ec, month, sum(r) AS r, sum(s) AS s FROM a WHERE month IN (SELECT month FROM l) GROUP BY ALL)
+SELECT device, month, sum(r)::BIGINT AS raw_rows, sum(s)::BIGINT AS stored_rows, sum(greatest(r - s, 0))::BIGINT AS missing_rows,
+  sum(greatest(s - r, 0))::BIGINT AS surplus_rows FROM n GROUP BY device, month"""
+_NIGHT = "((ts AT TIME ZONE 'UTC') - INTERVAL 12 HOURS)::DATE AS night"
+NIGHTLY_OBSERVATION_LOGS = f"""WITH s AS (SELECT {_NIGHT}, {_UTC} AS ts_utc, {_STATUS} FROM telem_stored),
+t AS (SELECT {_NIGHT}, {_UTC} AS ts_utc, NULL::VARCHAR AS obsname, NULL::VARCHAR AS observer, NULL::VARCHAR AS comments_changes,
+      {_telemetry(False)} FROM telem_stored)
+SELECT night, min(ts_utc) AS ts_utc, obsname, observer, NULL::VARCHAR AS comments_changes, {_NULL23} FROM s
+WHERE observing = 'true' AND (obsname IS NOT NULL OR observer IS NOT NULL) GROUP BY night, obsname, observer
+UNION ALL SELECT {_NIGHT}, {_UTC}, NULL, NULL, {_f("message")}, {_NULL23} FROM user_log_stored WHERE {_f("message")} IS NOT NULL
+UNION ALL SELECT * FROM t WHERE coalesce({_TELEM_NAMES}) IS NOT NULL"""
+ARCHIVE_EXPIRED_MONTH = """SELECT 'telem_stored' AS table_name, ts, device, ec, msg, month, batch FROM telem_stored
+WHERE month = '2024_11' AND month IN (SELECT month FROM month_catalog WHERE table_name = 'telem_stored')
+UNION ALL SELECT 'user_log_stored', ts, device, ec, msg, month, batch FROM user_log_stored
+WHERE month = '2024_11' AND month IN (SELECT month FROM month_catalog WHERE table_name = 'user_log_stored')"""
+LIVE_OBSERVING_PERIODS = f"""SELECT ts AS observing_start, lead(ts) OVER (ORDER BY ts) AS observing_end
+FROM ({ROUTE_TELEMETRY_STREAM}) WHERE device = 'observers' AND {_f("observing")} = 'true'"""
+CONCURRENT_COMPACTION = """WITH d AS (SELECT month, count(*) AS n FROM telem_stored GROUP BY month, ts, device, msg, ec)
+SELECT month, moment, sum(n)::BIGINT AS row_count, count(*) AS distinct_rows
+FROM d, (VALUES ('before'), ('during'), ('after')) AS m(moment) GROUP BY month, moment"""
+
 STATEMENTS = {
+    "concurrent_compaction": CONCURRENT_COMPACTION,
+    "instrument_state_timeline": INSTRUMENT_STATE_TIMELINE,
+    "open_shutter_time": OPEN_SHUTTER_TIME,
+    "reconcile_telemetry_store": RECONCILE_TELEMETRY_STORE,
+    "nightly_observation_logs": NIGHTLY_OBSERVATION_LOGS,
+    "archive_expired_month": ARCHIVE_EXPIRED_MONTH,
+    "stream_telemetry_report": TELEMETRY_REPORT,
+    "live_observing_periods": LIVE_OBSERVING_PERIODS,
     "telemetry_report": TELEMETRY_REPORT,
     "project_fields": PROJECT_FIELDS,
     "project_fields_log": PROJECT_FIELDS_LOG,

@@ -12,7 +12,7 @@ from obsflow.functions.payload import json_text
 from obsflow.functions.timefmt import format_timestamp, night_of
 from obsflow.operators.aggregates import first_per_key, seeing_readings
 from obsflow.operators.filters import filter_event_code, filter_recent, filter_time_range
-from obsflow.operators.ordering import time_rank
+from obsflow.operators.ordering import distinct_counts, ranks_of_counts
 from obsflow.operators.periods import observing_periods, observing_sessions, period_join
 from obsflow.operators.projections import (comments_only, drop_empty_telemetry, project_comments,
                                            project_fields, project_observers, project_telemetry)
@@ -22,15 +22,19 @@ from obsflow.session import shared_root
 Bound = str | dt.datetime | dt.date
 
 
+def report_rows(telem: DataFrame) -> DataFrame:
+    """Every row as the report's text columns, with its ``ts`` and no rank yet."""
+    return project_fields(telem.select("ts", "device", "ec", "msg")).withColumn("ts_utc", format_timestamp(F.col("ts")))
+
+
 def telemetry_report(telem: DataFrame, ordered: bool = False) -> DataFrame:
     """Every row as 25 text columns plus ``ts_rank`` (1 + rows with a smaller ``ts``).
 
-    The rank needs only ``ts`` and comes before the payloads are widened, so each
-    payload is parsed once. With ``ordered`` the rows are also sorted by time.
+    The rank is computed from ``ts`` alone and joined to the widened rows, so each
+    payload is parsed once and its text is not shuffled. With ``ordered`` the rows are also sorted by time.
     """
-    ranked = time_rank(telem.select("ts", "device", "ec", "msg"), "ts")
-    wide = project_fields(ranked, keep=("ts", "ts_rank")).withColumn("ts_utc", format_timestamp(F.col("ts")))
-    out = wide.select(*REPORT_COLUMNS, "ts")
+    ranks = ranks_of_counts(distinct_counts(telem.select("ts")))
+    out = report_rows(telem).join(ranks, "ts", "left").select(*REPORT_COLUMNS, "ts")
     if ordered:
         out = out.orderBy("ts")
     return out.drop("ts")

@@ -94,6 +94,11 @@ class MonthCatalog:
         self.apply(actions, as_of)
         return actions
 
+    def unlist(self, table: str, month: str) -> None:
+        """Take one month of one table off the catalog."""
+        kept = self.read().where(~((F.col("table_name") == table) & (F.col("month") == month))).checkpoint()
+        kept.write.mode("overwrite").format("parquet").saveAsTable(self.table)
+
     def apply(self, actions: DataFrame, as_of: str | dt.date) -> None:
         todo = actions.collect()
         for row in todo:

@@ -108,6 +108,10 @@ TELEMETRY_COLUMNS = tuple(f.column for f in REPORT_FIELDS)
 # The report's target column, shown on observer rows.
 OBSNAME_FIELD = _one("obsname", "observers", None, "obsName")
 
+# Everything that observer status says.
+STATUS_FIELDS = (OBSNAME_FIELD, _one("observer", "observers", None, "observer"),
+                 _one("observing", "observers", None, "observing"))
+
 # Column orders of the observation log's pieces.
 COMBINED_COLUMNS = ("ts_utc", "comments_changes", "obsname", "observer") + TELEMETRY_COLUMNS
 LOG_COLUMNS = ("ts_utc", "obsname", "observer", "comments_changes") + TELEMETRY_COLUMNS

@@ -104,6 +104,11 @@ class MonthlyStore:
         rows = self.spark.sql(f"SHOW PARTITIONS {self.table} PARTITION (batch={_quote(batch)})").collect()
         return {row[0].split("/")[0].removeprefix("month=") for row in rows}
 
+    def batches_of(self, month: str) -> list[str]:
+        """The batch labels under which a month has a partition."""
+        rows = self.spark.sql(f"SHOW PARTITIONS {self.table} PARTITION (month={_quote(month)})").collect()
+        return sorted(row[0].split("/")[1].removeprefix("batch=") for row in rows)
+
     def existing(self, months: Iterable[str]) -> list[str]:
         """Those of ``months`` that exist."""
         return [m for m in sorted(set(months))
@@ -258,22 +263,26 @@ class MonthlyStore:
                 self.append_batch(spread.sortWithinPartitions("ts").checkpoint(), new)
                 complete = self.spark.createDataFrame([(new, new, month)], "old_batch string, new_batch string, month string")
                 complete.write.insertInto(log)
-            self.drop_batches(month, still_old)
+            # A month without rows has no files under the new label; its partition keeps the month in existence.
+            self.spark.sql(f"ALTER TABLE {self.table} ADD IF NOT EXISTS PARTITION (month={_quote(month)}, batch={_quote(new)})")
+            self.drop_batches(month, [b for b in still_old if b != new])
             self.spark.sql(f"ALTER TABLE {log} DROP IF EXISTS PARTITION (month={_quote(month)})")
             done.append(month)
         return done
 
 
+def replace_partition(rows: DataFrame, table: str, **partition: str) -> None:
+    """Write rows into one named partition in place of what it held; no other partition is listed or touched."""
+    spec = ", ".join(f"{column}={_quote(value)}" for column, value in partition.items())
+    rows.sparkSession.sql(f"INSERT OVERWRITE TABLE {table} PARTITION ({spec}) SELECT * FROM {{rows}}", rows=rows)
+
+
 def write_side_table(df: DataFrame, table: str, batch: str) -> None:
     """Write rows set aside by a load into a table partitioned by ``batch``.
 
     The same label replaces its own rows, so a retried load leaves one copy.
     """
     spark = df.sparkSession
-    labeled = df.withColumn("batch", F.lit(batch))
     if not spark.catalog.tableExists(table):
-        labeled.limit(0).write.format("parquet").partitionBy("batch").saveAsTable(table)
-    if labeled.take(1):
-        labeled.write.insertInto(table, overwrite=True)
-    else:
-        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION (batch={_quote(batch)})")
+        df.limit(0).withColumn("batch", F.lit(batch)).write.format("parquet").partitionBy("batch").saveAsTable(table)
+    replace_partition(df, table, batch=batch)

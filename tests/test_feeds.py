@@ -3,6 +3,9 @@
 import datetime as dt
 import json
 
+from pyspark.sql import functions as F
+
+from obsflow.functions.scalar import row_json
 from obsflow.streaming.feeds import feed_telemetry, feed_user_log
 
 
@@ -28,3 +31,11 @@ def test_telemetry_message_order(spark):
     assert r["channel"] == "telem_updated"
     assert list(payload) == ["ts", "device", "msg", "ec"]
     assert payload["msg"] == {"state": 1.5} and payload["ec"] is None
+
+
+def test_messages_parse_whatever_characters_a_text_holds(spark):
+    # Made-up device names with line separators, quotes and brackets.
+    names = ["a b", "a b", "a\u0085b", "a\nb\r\n", 'say "x"]', "]\\", "", None]
+    rows = spark.createDataFrame([(n,) for n in names], "device string")
+    got = [json.loads(r[0])["device"] for r in rows.select(row_json(("device", F.col("device")))).collect()]
+    assert got == names

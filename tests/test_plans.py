@@ -39,9 +39,21 @@ def test_time_filter_reaches_scan(spark, folder):
     assert "PushedFilters: [IsNotNull(ts), GreaterThanOrEqual(ts" in plan
 
 
-def test_month_scan_prunes(spark, folder):
+def test_month_filter_reaches_scan(spark, folder):
+    # The table's files lie in one folder, so its reader skips row groups; test_store covers folders for each month.
     plan = _plan(jobs.scan_month(spark, folder))
-    assert "PartitionFilters: [isnotnull(month" in plan
+    assert "PushedFilters: [IsNotNull(month), EqualTo(month," in plan
+
+
+@pytest.mark.parametrize("name", ["telemetry_report", "observing_report", "observing_report_session"])
+def test_payloads_stay_out_of_the_rank_shuffle(spark, folder, name):
+    df = getattr(jobs, name)(spark, folder)
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan()
+    text = plan.toString().split("== Initial Plan ==")[0]
+    assert text.count("from_json(") == 1
+    exchanges = [line for line in df._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Join" in line]
+    assert exchanges and not any("msg#" in line for line in exchanges)
 
 
 def test_top_k_is_planned_as_one(spark, folder):
