@@ -136,7 +136,7 @@ class Shard:
         return best
 
 
-def _search_block(spark: SparkSession, docs: DataFrame, folder: str, block: str, k: int) -> DataFrame:
+def _search_block(spark: SparkSession, docs: DataFrame, folder: str, block: str, k: int, cells: int) -> DataFrame:
     """The best documents of every task for the queries of one block."""
     write_postings(docs, folder, block)
     files = spark.read.parquet(f"{folder}/files")
@@ -158,7 +158,7 @@ def _search_block(spark: SparkSession, docs: DataFrame, folder: str, block: str,
                 length = 50 + 50 * n * n_docs // max(n_words, 1)
                 times = times.astype(np.int64)
                 score = weight[term] * (1_000_000_000 * times // (1000 * times + 20 * length[doc]))
-                size = max(BLOCK, CELLS // max(len(terms), 1))
+                size = max(BLOCK, cells // max(len(terms), 1))
                 for first in range(0, len(ids), size):
                     a, b = np.searchsorted(doc, [first, first + size])
                     if b > a:
@@ -172,7 +172,8 @@ def _search_block(spark: SparkSession, docs: DataFrame, folder: str, block: str,
     return files.select("file").repartition(spark.sparkContext.defaultParallelism * 2, "file").mapInArrow(run, FOUND)
 
 
-def search(spark: SparkSession, docs: DataFrame, queries: DataFrame, folder: str, k: int = 50) -> DataFrame:
+def search(spark: SparkSession, docs: DataFrame, queries: DataFrame, folder: str, k: int = 50,
+           cells: int = CELLS) -> DataFrame:
     """The ``k`` documents of ``docs`` (doc_id, text) that score highest for each text of ``queries`` (item_id, text).
 
     With N documents that have words, L words in all, n in this document, df documents that hold a term and tf occurrences here,
@@ -180,10 +181,10 @@ def search(spark: SparkSession, docs: DataFrame, queries: DataFrame, folder: str
     score sums over the distinct terms of the query. Columns: item_id, rank (from 1), doc_id, score. Documents without a positive score are
     left out; equal scores rank by doc_id, a null one last. ``folder`` is a new shared folder that keeps the postings. Null texts have no
     terms, queries that share an item_id are one, rows that repeat a doc_id are ranked each, other columns are ignored, and
-    an empty table gives no rows.
+    an empty table gives no rows. ``cells`` bounds the scores that a task holds at a time.
     """
     blocks = write_queries(queries, folder)
-    parts = [_search_block(spark, docs, f"{folder}/{i}", block, k) for i, block in enumerate(blocks) if len(query_terms(block)[0])]
+    parts = [_search_block(spark, docs, f"{folder}/{i}", block, k, cells) for i, block in enumerate(blocks) if len(query_terms(block)[0])]
     found = reduce(DataFrame.unionByName, parts) if parts else spark.createDataFrame([], FOUND)
     order = Window.partitionBy("item_id").orderBy(F.desc("score"), F.asc_nulls_last("doc_id"))
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("item_id", "rank", "doc_id", "score")

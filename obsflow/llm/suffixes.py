@@ -26,7 +26,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -312,13 +312,15 @@ def find_shared(table: pa.Table) -> pa.Table:
     return pa.table([table["bucket"], table["pack"], pa.array(found, pa.binary())], ["bucket", "pack", "pieces"])
 
 
-def remove_repeats(spark: SparkSession, docs: DataFrame) -> DataFrame:
+def remove_repeats(spark: SparkSession, docs: DataFrame, as_text: bool = False) -> DataFrame:
     """Remove from each text every byte in a passage of LENGTH bytes that a document with a smaller doc_id holds.
 
     Returns all columns of ``docs`` (doc_id, text and any others) with kept (the remaining bytes), n_bytes,
     n_removed and n_spans (runs of removed bytes). A null text is empty. A null doc_id counts as the largest; rows
-    that share a doc_id do not affect each other. An empty table gives no rows.
+    that share a doc_id do not affect each other. Columns of ``docs`` with the names of new ones are replaced. An empty
+    table gives no rows. With ``as_text``, kept is text without the bytes of characters that a cut went through.
     """
+    docs = docs.drop("kept", "n_bytes", "n_removed", "n_spans")
     folder = workspace(spark, "packed-documents")
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = size // BUCKET_BYTES + 1
@@ -364,6 +366,8 @@ def remove_repeats(spark: SparkSession, docs: DataFrame) -> DataFrame:
                 kept = pa.LargeBinaryArray.from_buffers(
                     pa.large_binary(), len(offsets) - 1,
                     [None, pa.py_buffer(left.tobytes()), pa.py_buffer(pack.data[~gone].tobytes())]).cast(pa.binary())
+                if as_text:
+                    kept = pa.array([x.decode("utf-8", "ignore") for x in kept.to_pylist()], pa.string())
                 columns = [kept, *(pa.array(np.diff(x)) for x in (offsets, total[offsets], spans[offsets]))]
                 yield pa.RecordBatch.from_arrays([*pack.batch.columns, *columns], out.fieldNames())
 
@@ -377,16 +381,6 @@ def remove_repeats(spark: SparkSession, docs: DataFrame) -> DataFrame:
     holders = (packs.mapInArrow(send, "bucket long, pack long, texts binary").groupBy("bucket")
                .applyInArrow(find_holders, "pack long, holders binary")
                .groupBy("pack").agg(F.collect_list("holders").alias("holders")))
-    out = T.StructType([*docs.schema.fields, T.StructField("kept", T.BinaryType()),
+    out = T.StructType([*docs.schema.fields, T.StructField("kept", T.StringType() if as_text else T.BinaryType()),
                         *(T.StructField(name, T.LongType()) for name in ("n_bytes", "n_removed", "n_spans"))])
     return packs.join(holders, "pack", "left").mapInArrow(cut, out)
-
-
-def whole_characters(kept: Column) -> Column:
-    """The text of remaining bytes, without the bytes of characters that a cut went through."""
-
-    def work(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for column in columns:
-            yield pa.array([None if x is None else x.decode("utf-8", "ignore") for x in column.to_pylist()], pa.string())
-
-    return F.arrow_udf(work, "string")(kept)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -43,19 +42,18 @@ def slices(batches: Iterable[pa.RecordBatch], column: str, size: int = SLICE_BYT
             yield batch.slice(first, end - first)
 
 
-@lru_cache(maxsize=2)
-def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
-    def series(factor: int) -> np.ndarray:
-        out = np.full(n, factor, np.uint64)
-        out[0] = 1
-        return np.cumprod(out, dtype=np.uint64)
-
-    return series(BASE), series(pow(BASE, -1, 1 << 64))
+_held: list[np.ndarray] = []
 
 
 def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
-    """At least ``n`` powers of BASE and of its inverse, modulo 2**64."""
-    return _powers(1 << max(16, int(n).bit_length()))
+    """At least ``n`` powers of BASE and of its inverse, modulo 2**64. The longest series asked for is kept."""
+    if not _held or len(_held[0]) < n:
+        _held.clear()
+        for factor in (BASE, pow(BASE, -1, 1 << 64)):
+            series = np.full((n >> 18) + 1 << 18, factor, np.uint64)
+            series[0] = 1
+            _held.append(np.cumprod(series, out=series))
+    return _held[0], _held[1]
 
 
 def prefix_hashes(data: np.ndarray) -> np.ndarray:
