@@ -37,9 +37,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """All documents without the passages that earlier ones hold; a document of which nothing remains goes."""
-    cut = suffixes.remove_repeats(spark, docs)
-    text = suffixes.whole_characters(F.col("kept"))
-    return (cut.withColumn("text", text).where("n_removed = 0 or trim(text) != ''")
+    cut = suffixes.remove_repeats(spark, docs, as_text=True)
+    return (cut.withColumn("text", F.col("kept")).where("n_removed = 0 or trim(text) != ''")
             .withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns))
 
 
