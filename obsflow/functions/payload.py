@@ -6,7 +6,7 @@ a double, so ``1.50`` reads ``1.5``), and a missing key, a JSON null, a path
 through a non-object or a payload that is not strict JSON gives NULL.
 
 Strictness: the text is parsed as the first element of a JSON array whose second
-element states the text's length, with single quotes and ``NaN`` refused. Text
+element states the text's hash, which no text can state itself, with single quotes and ``NaN`` refused. Text
 after the object breaks the array, or ends it before that second element, so
 truncated, doubled or padded payloads all read as NULL. This is one Jackson pass
 per row, inside the JVM.
@@ -28,7 +28,7 @@ END = "_end"
 
 
 def _end_mark(msg: Column) -> Column:
-    return F.concat(F.lit(f'{{"{END}":'), F.length(msg), F.lit("}"))
+    return F.concat(F.lit(f'{{"{END}":'), F.xxhash64(msg), F.lit("}"))
 
 
 def _wrapped(msg: Column) -> Column:
@@ -42,7 +42,7 @@ def _first_element(arr: Column, msg: Column) -> Column:
     CASE expression would parse the payload twice.
     """
     return F.get(F.transform(F.array(arr), lambda a: F.when(
-        (F.size(a) == 2) & (F.get(a, 1)[END] == F.length(msg).cast("string")), F.get(a, 0))), 0)
+        (F.size(a) == 2) & (F.get(a, 1)[END] == F.xxhash64(msg).cast("string")), F.get(a, 0))), 0)
 
 
 def paths_schema(paths: Iterable[Sequence[str]], leaf: DataType = StringType()) -> StructType:

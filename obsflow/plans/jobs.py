@@ -27,7 +27,7 @@ from obsflow.schema import RAW_TELEM, RAW_USER_LOG, STORED_TELEM
 from obsflow.session import new_database, prepare, workspace
 from obsflow.streaming import arrivals, feeds, route, stateful
 from obsflow.sources.quiet import QuietStore
-from obsflow.sources.store import INIT_BATCH, LOG_STORE, TELEM_STORE, MonthlyStore, in_range
+from obsflow.sources.store import INIT_BATCH, LOG_STORE, TELEM_STORE, MonthlyStore, in_range, storage_profile
 from obsflow.sources.tables import Tables, scan_raw
 
 # Bulk backfill range of curated telemetry (both ends closed).
@@ -702,4 +702,5 @@ def night_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def month_storage_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Files, bytes, rows and time span per month and batch label of the curated telemetry store."""
-    return _adopt_telem(spark, _tables(spark, data_dir), "profile").storage_profile()
+    t = _tables(spark, data_dir)
+    return storage_profile(spark.read.schema(STORED_TELEM).parquet(t.path("telem_stored")))

@@ -207,22 +207,8 @@ class MonthlyStore:
     # maintenance -----------------------------------------------------------
 
     def storage_profile(self) -> DataFrame:
-        """Per month and batch label: files, bytes, rows and the first and last ``ts``.
-
-        Reads only ``ts`` and the file metadata columns. Rows are aggregated per
-        file first (map-side), then per label, so a month split into many small
-        labels, the sign that it needs compacting, shows as many files.
-        """
-        per_file = (self.spark.table(self.table)
-                    .select("month", "batch", "ts", F.col("_metadata.file_path").alias("file"),
-                            F.col("_metadata.file_size").alias("size"))
-                    .groupBy("month", "batch", "file", "size")
-                    .agg(F.count(F.lit(1)).alias("rows"), F.min("ts").alias("first_ts"),
-                         F.max("ts").alias("last_ts")))
-        return (per_file.groupBy("month", "batch")
-                .agg(F.count(F.lit(1)).alias("files"), F.sum("size").alias("bytes"),
-                     F.sum("rows").alias("rows"), F.min("first_ts").alias("first_ts"),
-                     F.max("last_ts").alias("last_ts")))
+        """Per month and batch label: files, bytes, rows and the first and last ``ts``; see ``storage_profile``."""
+        return storage_profile(self.spark.table(self.table))
 
     def compact(self, months: Iterable[str], rows_per_file: int = 5_000_000) -> list[str]:
         """Rewrite months as few ``ts``-sorted files under one new label each.
@@ -271,6 +257,22 @@ class MonthlyStore:
         return done
 
 
+def storage_profile(stored: DataFrame) -> DataFrame:
+    """Per month and batch label of a table just read: files, bytes, rows and the first and last ``ts``.
+
+    Reads only ``ts``, the labels and the file metadata columns. Rows are aggregated per
+    file first (map-side), then per label, so a month split into many small
+    labels, the sign that it needs compacting, shows as many files. A file that holds several labels counts for each.
+    """
+    per_file = (stored.select("month", "batch", "ts", F.col("_metadata.file_path").alias("file"),
+                              F.col("_metadata.file_size").alias("size"))
+                .groupBy("month", "batch", "file", "size")
+                .agg(F.count(F.lit(1)).alias("rows"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")))
+    return (per_file.groupBy("month", "batch")
+            .agg(F.count(F.lit(1)).alias("files"), F.sum("size").alias("bytes"), F.sum("rows").alias("rows"),
+                 F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts")))
+
+
 def replace_partition(rows: DataFrame, table: str, **partition: str) -> None:
     """Write rows into one named partition in place of what it held; no other partition is listed or touched."""
     spec = ", ".join(f"{column}={_quote(value)}" for column, value in partition.items())

@@ -56,3 +56,10 @@ def test_sparse_columns_and_roi(spark):
     assert report[4]["obsname"] == "t1" and report[4]["camsci1_exptime"] is None
     log = project_fields(df, LOG_FIELDS, obsname=False).collect()
     assert [r["camsci1_exptime"] for r in log] == ["2", "2", None, None, None]
+
+
+def test_a_payload_cannot_close_the_array_itself(spark):
+    # Made-up corrupted payloads that imitate the end mark.
+    texts = ['{"a":1},{"_end":21}]x', '{"a":1},{"_end":22}] ', '{"a":1}']
+    rows = spark.createDataFrame([(t,) for t in texts], "msg string")
+    assert [r[0] for r in rows.select(json_text(F.col("msg"), "a")).collect()] == [None, None, "1"]
