@@ -28,6 +28,8 @@ BANDS, ROWS = 20, 4
 PLACES = BANDS * ROWS
 #: One bit of each place is kept as a mark. A pair at 0.8 differs in a tenth of them, in more than this once in a million.
 MOST_MARKS_APART = 22
+#: Texts of its band that one without a link to the band's main group meets at first, and how many times as many after each turn.
+FIRST_MET, MORE_MET = 16, 8
 #: 64-bit numbers that hold the parities of a text's shingles.
 PARITIES = 8
 
@@ -163,6 +165,11 @@ def able(a: str, b: str, like: float) -> Column:
     return (shared * (1 + like) >= both * like - 1e-6) & (apart * (1 + like) <= both * (1 - like) + 1e-6)
 
 
+def turn_of(place: Column) -> Column:
+    """The turn in which the text at ``place`` (from 0) of a band is met; the first n turns cover FIRST_MET * MORE_MET ** (n - 1) places."""
+    return F.greatest(F.lit(0), F.ceil(F.log(float(MORE_MET), (place + 1) / FIRST_MET))).cast("int")
+
+
 def text_digest(text: Column) -> Column:
     """SHA-256 of a text; a null text equals an empty one."""
     return F.unhex(F.sha2(F.coalesce(text, F.lit("")), 256))
@@ -176,9 +183,10 @@ def near_documents(spark: SparkSession, docs: DataFrame, like: float = LIKE) ->
     Different texts under one doc_id are grouped each on its own; of those in one component, kept marks a single text.
 
     In each band the texts are compared with its leader, the one with the smallest share of shingles found nowhere else,
-    which in a group of near copies is closest to their common source. Any that it does not link to are then compared
-    with all texts of the band outside their own component, where marks, parities and shingles of their own allow a link. So
-    links between components are found, and a large group of near copies is never compared pair by pair.
+    which in a group of near copies is closest to their common source. Any that it does not link to then meet the band's other texts
+    in turns, a few first and more each time, where marks, parities and shingles of their own allow a link. A text stops once it
+    is in the leader's component; only texts that never get there meet the whole band. So all links between components are
+    found, and a large group of near copies is never compared pair by pair.
     """
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -200,8 +208,10 @@ def near_documents(spark: SparkSession, docs: DataFrame, like: float = LIKE) ->
     texts = texts.orderBy("holder", "digest").withColumn("id", F.monotonically_increasing_id()).checkpoint()
 
     members = texts.select("id", "low", "high", F.explode("bands").alias("band"))
-    crowded = members.groupBy("band").count().where("count > 1").select("band")
-    members = members.join(crowded, "band").checkpoint()
+    crowded = members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
+    place = F.pmod(F.xxhash64("id", "band"), "n")
+    members = (members.join(crowded, "band").withColumn("turn", turn_of(place)).withColumn("last_turn", turn_of(F.col("n") - 1))
+               .drop("n").checkpoint())
     folder = workspace(spark, "candidate-texts")
     wanted = texts.join(members.select("id").distinct(), "id").select("id", F.col("holder").alias("doc_id"), "digest")
     (known.select("doc_id", digest, "text").join(wanted, ["doc_id", "digest"]).select("id", "text").distinct()
@@ -215,19 +225,23 @@ def near_documents(spark: SparkSession, docs: DataFrame, like: float = LIKE) ->
     led = members.withColumnsRenamed({"size": "size_id", "own": "own_id", "parity": "parity_id"}).join(leaders, "band").checkpoint()
     stars = led.where("id != leader").where(able("id", "leader", like)).select(F.col("id").alias("a"), F.col("leader").alias("b"))
     links = similar(stars.distinct(), candidates, like).checkpoint()
-    joined = components(links)
-    placed = (led.join(joined, "id", "left").withColumn("own", F.coalesce("component", "id")).drop("component")
-              .join(joined.toDF("leader", "component"), "leader", "left")
-              .withColumn("main", F.coalesce("component", "leader"))
-              .select("band", "id", "leader", "own", "main", "low", "high", "size_id", "own_id", "parity_id").checkpoint())
-    apart = placed.where("own != main").where(F.col("size_id") - F.col("own_id") >= F.col("size_id") * like - 1e-6).select(
-        "band", *(F.col(c).alias(n) for c, n in {"id": "a", "own": "component_a", "low": "low_a", "high": "high_a",
-                                                 "size_id": "size_a", "own_id": "own_a", "parity_id": "parity_a"}.items()))
-    marks_apart = F.bit_count(F.col("low").bitwiseXOR(F.col("low_a"))) + F.bit_count(F.col("high").bitwiseXOR(F.col("high_a")))
-    rest = (apart.join(placed, "band").where("own != component_a and id != leader")
-            .where(able("a", "id", like)).where(marks_apart <= MOST_MARKS_APART)
-            .select(F.greatest("a", "id").alias("a"), F.least("a", "id").alias("b")).distinct())
-    joined = components(links.union(similar(rest, candidates, like)))
+    joined = components(links).checkpoint()
+    for turn in range(1 + (led.agg(F.max("last_turn")).first()[0] or 0)):
+        grouped = joined.toDF("id", "component")
+        left = (led.where(F.col("last_turn") >= turn).join(grouped, "id", "left").join(joined.toDF("leader", "main"), "leader", "left")
+                .withColumn("component", F.coalesce("component", "id")).where(F.col("component") != F.coalesce("main", "leader"))
+                .where(F.col("size_id") - F.col("own_id") >= F.col("size_id") * like - 1e-6))
+        left = left.select("band", *(F.col(c).alias(n) for c, n in {
+            "id": "a", "component": "component_a", "low": "low_a", "high": "high_a",
+            "size_id": "size_a", "own_id": "own_a", "parity_id": "parity_a"}.items()))
+        met = led.where((F.col("turn") == turn) & (F.col("id") != F.col("leader"))).join(grouped, "id", "left")
+        marks_apart = F.bit_count(F.col("low").bitwiseXOR(F.col("low_a"))) + F.bit_count(F.col("high").bitwiseXOR(F.col("high_a")))
+        pairs = (left.join(met, "band").where(F.coalesce("component", "id") != F.col("component_a"))
+                 .where(able("a", "id", like)).where(marks_apart <= MOST_MARKS_APART)
+                 .select(F.greatest("a", "id").alias("a"), F.least("a", "id").alias("b")).distinct())
+        links = similar(pairs, candidates, like).checkpoint()
+        if not links.isEmpty():
+            joined = components(joined.toDF("a", "b").union(links)).checkpoint()
 
     firsts = texts.select(F.col("id").alias("component"), F.col("holder").alias("component_id"))
     named = (texts.select("id", "digest").join(joined, "id", "left").withColumn("component", F.coalesce("component", "id"))
