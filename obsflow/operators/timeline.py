@@ -57,6 +57,12 @@ def state_timeline(telem: DataFrame, fields: Sequence[Field] = STATUS_FIELDS + R
     return fill_forward(readings_by_time(sparse, names), names).select("ts", *names)
 
 
+def holding_times(telem: DataFrame) -> DataFrame:
+    """For each distinct ``ts``, the microseconds ``_held`` until the next one; the last holds for none."""
+    following = next_distinct(telem.select("ts").where(F.col("ts").isNotNull()).distinct())
+    return following.select("ts", F.coalesce(F.unix_micros("next_ts") - F.unix_micros("ts"), F.lit(0)).alias("_held"))
+
+
 def time_in_state(telem: DataFrame, fields: Sequence[Field], kinds: Mapping[str, tuple[Column, Sequence[Column]]],
                   names: Sequence[str]) -> DataFrame:
     """Hours for which states held, each from its moment until the next moment with a telemetry row.
@@ -68,7 +74,5 @@ def time_in_state(telem: DataFrame, fields: Sequence[Field], kinds: Mapping[str,
     counted = F.explode(F.array_compact(F.array(*[
         F.when(condition, F.struct(F.lit(kind).alias(names[0]), *[v.alias(n) for n, v in zip(names[1:], values, strict=True)]))
         for kind, (condition, values) in kinds.items()])))
-    following = next_distinct(telem.select("ts").where(F.col("ts").isNotNull()).distinct())
-    held = F.coalesce(F.unix_micros("next_ts") - F.unix_micros("ts"), F.lit(0))
-    return (states.select("ts", counted.alias("_state")).join(following, "ts").select("_state.*", held.alias("_held"))
+    return (states.select("ts", counted.alias("_state")).join(holding_times(telem), "ts").select("_state.*", "_held")
             .groupBy(*names).agg((F.sum("_held") / F.lit(3_600_000_000)).alias("hours")))

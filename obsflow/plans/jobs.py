@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 
 from obsflow.functions.payload import json_text
 from obsflow.operators import aggregates as agg
-from obsflow.operators import changes, filters, ordering, projections, quality, timeline
+from obsflow.operators import calibration, changes, filters, ordering, projections, quality, timeline
 from obsflow.operators import periods as per
 from obsflow.functions.scalar import like_pattern
-from obsflow.plans import loads, nights, reconcile, reports, rollover
+from obsflow.plans import loads, metrics, nights, reconcile, reports, rollover
 from obsflow.plans.archive import Archive
 from obsflow.plans.rollover import MonthCatalog
 from obsflow.presets import LOG_COLUMNS, REPORT_FIELDS, STATUS_FIELDS, TELEM_CHANNEL, USER_LOG_CHANNEL
@@ -340,6 +340,18 @@ def open_shutter_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return timeline.time_in_state(_stored_telem(_tables(spark, data_dir)), fields, cameras, ("camera", "obsname", "filter_preset"))
 
 
+def dark_frames_due(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Camera settings used for science each night, with their latest matching dark exposure."""
+    return calibration.dark_frames_due(_stored_telem(_tables(spark, data_dir)))
+
+
+def hourly_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly summaries of every numeric reading of the curated store, written to a table of their own and read back."""
+    table = f"{new_database(spark, 'metrics')}.hourly_metrics"
+    metrics.update_hourly_metrics(_stored_telem(_tables(spark, data_dir)), table)
+    return spark.table(table).select(*metrics.COLUMNS)
+
+
 def reconcile_telemetry_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows missing from the curated store and rows stored too often, per device and listed month."""
     t = _tables(spark, data_dir)

@@ -355,6 +355,18 @@ c AS (SELECT 'camsci1' AS camera, obsname, fwsci1 AS filter_preset, held FROM h
       WHERE observing = 'true' AND camsci1_shutter_state = 'OPEN'
       UNION ALL SELECT 'camsci2', obsname, fwsci2, held FROM h WHERE observing = 'true' AND camsci2_shutter_state = 'OPEN')
 SELECT camera, obsname, filter_preset, sum(held) / 3600000000.0 AS hours FROM c GROUP BY ALL"""
+_SETTING = ("exptime", "emgain", "read_out_speed", "roi")
+_BY_VALUE = ", ".join(f"coalesce(TRY_CAST({c} AS DOUBLE)::VARCHAR, {c}) AS k_{c}" for c in _SETTING)
+_KEYS = ", ".join(f"k_{c}" for c in _SETTING)
+DARK_FRAMES_DUE = f"""WITH s AS ({INSTRUMENT_STATE_TIMELINE}),
+h AS (SELECT *, {_NIGHT_OF} AS night, coalesce(epoch_us(lead(ts) OVER (ORDER BY ts)) - epoch_us(ts), 0) AS held FROM s),
+c AS ({" UNION ALL ".join(f"SELECT '{c}' AS camera, ts, night, held, observing, {c}_shutter_state AS shutter, "
+                          + ", ".join(f"{c}_{n} AS {n}" for n in _SETTING) + " FROM h" for c in ("camsci1", "camsci2"))}),
+k AS (SELECT *, {_BY_VALUE} FROM c),
+u AS (SELECT night, camera, {_KEYS}, {", ".join(f"min({c}) AS {c}" for c in _SETTING)}, sum(held) / 3600000000.0 AS hours
+      FROM k WHERE observing = 'true' AND shutter = 'OPEN' GROUP BY night, camera, {_KEYS})
+SELECT night, camera, {", ".join(_SETTING)}, hours, (SELECT max(ts) FROM k WHERE k.shutter = 'SHUT' AND k.camera = u.camera
+  AND k.night <= u.night AND {" AND ".join(f"k.k_{c} IS NOT DISTINCT FROM u.k_{c}" for c in _SETTING)}) AS last_dark FROM u"""
 RECONCILE_TELEMETRY_STORE = f"""WITH l AS (SELECT DISTINCT month FROM month_catalog WHERE table_name = 'telem_stored'),
 a AS (SELECT ts, device, msg, ec, {_MONTH} AS month, 1 AS r, 0 AS s FROM telem WHERE {_BACKFILL_RULES}
       UNION ALL SELECT ts, device, msg, ec, {_MONTH}, 0, 1 FROM telem_stored),
@@ -383,6 +395,7 @@ STATEMENTS = {
     "concurrent_compaction": CONCURRENT_COMPACTION,
     "instrument_state_timeline": INSTRUMENT_STATE_TIMELINE,
     "open_shutter_time": OPEN_SHUTTER_TIME,
+    "dark_frames_due": DARK_FRAMES_DUE,
     "reconcile_telemetry_store": RECONCILE_TELEMETRY_STORE,
     "nightly_observation_logs": NIGHTLY_OBSERVATION_LOGS,
     "archive_expired_month": ARCHIVE_EXPIRED_MONTH,
