@@ -19,7 +19,7 @@ from obsflow.operators import aggregates as agg
 from obsflow.operators import calibration, changes, filters, ordering, projections, quality, timeline
 from obsflow.operators import periods as per
 from obsflow.functions.scalar import like_pattern
-from obsflow.plans import loads, metrics, nights, reconcile, reports, rollover
+from obsflow.plans import loads, metrics, nights, reconcile, reports, rollover, season
 from obsflow.plans.archive import Archive
 from obsflow.plans.rollover import MonthCatalog
 from obsflow.presets import LOG_COLUMNS, REPORT_FIELDS, STATUS_FIELDS, TELEM_CHANNEL, USER_LOG_CHANNEL
@@ -586,6 +586,13 @@ def rollover_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
         "table_name", "month", F.col("created_at").cast("date").alias("created_at"))
 
 
+def season_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw telemetry and the monthly routine replayed together through the season, with every row accounted for."""
+    db = new_database(spark, "season")
+    store = MonthlyStore(spark, f"{db}.telem", TELEM_STORE).create()
+    return season.replay_season(_tables(spark, data_dir).telem(), store, f"{db}.telem_refused")
+
+
 def partition_name_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catalog rows whose physical name matches the legacy pattern ``partition_%``."""
     cat = _tables(spark, data_dir).month_catalog()

@@ -390,8 +390,21 @@ FROM ({ROUTE_TELEMETRY_STREAM}) WHERE device = 'observers' AND {_f("observing")}
 CONCURRENT_COMPACTION = """WITH d AS (SELECT month, count(*) AS n FROM telem_stored GROUP BY month, ts, device, msg, ec)
 SELECT month, moment, sum(n)::BIGINT AS row_count, count(*) AS distinct_rows
 FROM d, (VALUES ('before'), ('during'), ('after')) AS m(moment) GROUP BY month, moment"""
+_RUN = "date_trunc('month', recv AT TIME ZONE 'UTC')"
+SEASON_REPLAY = f"""WITH b AS (SELECT min({_RUN}) AS lo, max({_RUN}) AS hi FROM telem),
+r AS (SELECT lo, unnest(generate_series(lo, hi, INTERVAL 1 MONTH)) AS run FROM b),
+e AS (SELECT strftime(run, '%Y_%m') AS run_month, strftime(run + to_months(k), '%Y_%m') AS month, k > -2 AS alive
+      FROM r, (VALUES (-2), (-1), (0), (1)) AS o(k) WHERE k >= 0 OR run + to_months(k) >= lo),
+c AS (SELECT strftime({_RUN}, '%Y_%m') AS run_month, {_MONTH} AS month, count(*) AS n FROM telem
+      WHERE ts IS NOT NULL AND {_LIVE_RULES} AND coalesce(length(ec) <= 20, true) GROUP BY ALL),
+s AS (SELECT run_month, month, alive, coalesce(n, 0) AS n, CASE WHEN alive THEN coalesce(n, 0) ELSE 0 END AS stored
+      FROM e FULL JOIN c USING (run_month, month)),
+t AS (SELECT *, sum(stored) OVER (PARTITION BY month ORDER BY run_month) AS total FROM s)
+SELECT run_month, month, CASE WHEN NOT alive THEN total ELSE 0 END::BIGINT AS dropped, stored, n - stored AS refused,
+  CASE WHEN alive THEN total ELSE 0 END::BIGINT AS held FROM t"""
 
 STATEMENTS = {
+    "season_replay": SEASON_REPLAY,
     "concurrent_compaction": CONCURRENT_COMPACTION,
     "instrument_state_timeline": INSTRUMENT_STATE_TIMELINE,
     "open_shutter_time": OPEN_SHUTTER_TIME,
