@@ -1,6 +1,6 @@
 """Removal of passages that an earlier document holds, by sorting suffixes.
 
-Every passage of LENGTH bytes belongs to the smallest hash among its 16-byte
+Every passage of LENGTH bytes belongs to the smallest hash among its 24-byte
 pieces, so equal passages meet in one bucket wherever they stand. Neighbouring
 passages with the same smallest piece travel together as one stretch of text.
 
@@ -16,7 +16,9 @@ passages with the same smallest piece travel together as one stretch of text.
    such group is its first holder.
 5. Each pack removes the passages whose first holder is a smaller document.
 
-A passage found in very many documents costs one entry for each pack.
+A passage found in very many documents costs one entry for each pack. Packs and
+buckets exchange one row for each pair of them, whose columns hold plain arrays,
+so that a task reads or writes all its rows at once.
 """
 
 from __future__ import annotations
@@ -25,23 +27,29 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from obsflow.llm.texts import mix, powers, prefix_hashes, slices, text_bytes
+from obsflow.llm.texts import mix, powers, prefix_hashes, slices, span_hashes, text_bytes
+from obsflow.llm.words import take
 from obsflow.session import workspace
 
 LENGTH = 50
 #: Where eight bytes are read at a time to compare whole passages.
 STEPS = (*range(0, LENGTH - 8, 8), LENGTH - 8)
-PIECE = 16
+PIECE = 24
 PACK_BYTES = 4 << 20
 #: Text of all packs for each bucket; about a third of it or less arrives there.
 BUCKET_BYTES = 3 << 20
+#: Text of a bucket that is sorted at once.
+SORTED_BYTES = 512 << 10
 CACHED_BYTES = 128 << 10
 NO_ID = np.iinfo(np.int64).max
+#: What a bucket tells a pack: the stretch, the first passage in it, how many follow with that one, and their first holder.
+FOUND = {"number": "<i8", "offset": "<i4", "count": "<i4", "holder": "<i8"}
 
 
 def packed(batch: pa.RecordBatch) -> bytes:
@@ -56,6 +64,20 @@ def unpacked(data: bytes) -> pa.RecordBatch:
     return pa.ipc.open_stream(data).read_next_batch()
 
 
+def binary(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """An array as a binary column whose rows begin and end at ``bounds``."""
+    ends = (bounds * values.itemsize).astype(np.int64)
+    values = np.ascontiguousarray(values)
+    return pa.LargeBinaryArray.from_buffers(
+        pa.large_binary(), len(bounds) - 1, [None, pa.py_buffer(ends), pa.py_buffer(values)]).cast(pa.binary())
+
+
+def numbers(column: pa.Array | pa.ChunkedArray, kind: str) -> tuple[np.ndarray, np.ndarray]:
+    """The arrays in all rows of a binary column as one, and the bounds of each row."""
+    data, offsets = text_bytes(column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column)
+    return data.view(kind), offsets // np.dtype(kind).itemsize
+
+
 def stretches(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Runs of passages with the same smallest piece: its hash, the first passage's start, and their number.
 
@@ -99,24 +121,26 @@ class Pack:
         self.short = self.pieces.astype(np.uint32)
         self.doc = ids[np.searchsorted(self.offsets, self.start, side="right") - 1]
 
-    def piece_lists(self) -> Iterator[tuple[int, bytes]]:
-        """The distinct pieces of each bucket, as 32-bit numbers."""
+    def piece_lists(self) -> tuple[pa.Array, pa.Array]:
+        """Buckets, and the distinct pieces of each as 32-bit numbers."""
         keys = np.unique(self.bucket << 32 | self.short)
         cuts = np.flatnonzero(np.diff(keys >> 32, prepend=-1))
-        for part in np.split(keys, cuts[1:]) if len(keys) else []:
-            yield int(part[0] >> 32), part.astype("<u4").tobytes()
+        return pa.array(keys[cuts] >> 32), binary(keys.astype("<u4"), np.append(cuts, len(keys)))
 
-    def repeated(self, elsewhere: list[tuple[int, bytes]]) -> None:
+    def repeated(self, shared: pa.StructArray) -> None:
         """Keep the stretches whose piece occurs again, here or in other packs, and number the distinct ones."""
         keys = self.bucket << 32 | self.short
         distinct, place, times = np.unique(keys, return_inverse=True, return_counts=True)
-        known = [np.frombuffer(pieces, "<u4").astype(np.int64) | bucket << 32 for bucket, pieces in elsewhere]
-        again = (times > 1) | np.isin(distinct, np.concatenate([np.empty(0, np.int64), *known]))
+        bucket, (pieces, bounds) = shared.field("bucket").to_numpy(), numbers(shared.field("pieces"), "<u4")
+        again = (times > 1) | np.isin(distinct, np.repeat(bucket, np.diff(bounds)) << 32 | pieces)
         keep = again[place]
-        self.start, self.count, self.bucket, self.doc = (
-            x[keep] for x in (self.start, self.count, self.bucket, self.doc))
-        prefix, end = prefix_hashes(self.data), self.start + self.count + LENGTH - 1
-        content = mix((prefix[end] - prefix[self.start]) * powers(len(prefix))[1][self.start])
+        self.start, self.count, self.bucket, self.short, self.doc = (
+            x[keep] for x in (self.start, self.count, self.bucket, self.short, self.doc))
+        content = np.empty(len(self.start), np.uint64)
+        cuts = np.flatnonzero(np.diff(self.start // CACHED_BYTES, prepend=-1))
+        for a, b in zip(cuts, [*cuts[1:], len(content)]):
+            start, end = self.start[a:b], self.start[a:b] + self.count[a:b] + LENGTH - 1
+            content[a:b] = mix(span_hashes(prefix_hashes(self.data[start[0]:end.max()]), start - start[0], end - start[0]))
         other = None
         while other is None or len(other):
             order = np.lexsort((self.doc, content, self.bucket))
@@ -131,24 +155,20 @@ class Pack:
         self.number[order] = np.cumsum(new) - 1
         self.first = order[new]  # of each distinct stretch, where the smallest document holds it
 
-    def texts(self) -> Iterator[tuple[int, bytes]]:
-        """Each bucket's distinct stretches with their numbers and smallest documents."""
-        bucket = self.bucket[self.first]
-        cuts = np.flatnonzero(np.diff(bucket, prepend=-1)).tolist()
-        for a, b in zip(cuts, [*cuts[1:], len(bucket)]):
-            own = self.first[a:b]
-            lengths = self.count[own] + LENGTH - 1
-            ends = np.cumsum(lengths)
-            at = np.arange(ends[-1]) + np.repeat(self.start[own] - (ends - lengths), lengths)
-            text = pa.LargeBinaryArray.from_buffers(
-                pa.large_binary(), b - a, [None, pa.py_buffer(np.append(0, ends).astype(np.int64).tobytes()),
-                                           pa.py_buffer(self.data[at].tobytes())])
-            yield int(bucket[a]), packed(pa.RecordBatch.from_arrays(
-                [pa.array(np.arange(a, b)), pa.array(self.doc[own]), text], ["number", "doc", "text"]))
-
-    def removed(self, holders: list[bytes]) -> np.ndarray:
+    def texts(self) -> list[pa.Array]:
+        """For each bucket the number of its first distinct stretch; of all of them documents, pieces, lengths and packed text."""
+        first = self.first
+        cuts = np.flatnonzero(np.diff(self.bucket[first], prepend=-1))
+        bounds = np.append(cuts, len(first))
+        lengths = self.count[first] + LENGTH - 1
+        text = [zstandard.compress(take(self.data, self.start[first[a:b]], lengths[a:b]).tobytes(), 1)
+                for a, b in zip(bounds, bounds[1:])]
+        return [pa.array(self.bucket[first[cuts]]), pa.array(cuts), binary(self.doc[first], bounds), binary(self.short[first], bounds),
+                binary(lengths.astype("<i4"), bounds), pa.array(text, pa.binary())]
+
+    def removed(self, holders: pa.StructArray) -> np.ndarray:
         """Which bytes lie in a passage that a smaller document holds."""
-        change = np.zeros(len(self.data) + 1, np.int64)
+        change = np.zeros(len(self.data) + 1, np.int32)
 
         def remove(start: np.ndarray, count: np.ndarray) -> None:
             np.add.at(change, start, 1)
@@ -158,14 +178,15 @@ class Pack:
         remove(self.start[later], self.count[later])
         order = np.argsort(self.number, kind="stable")
         bounds = np.searchsorted(self.number[order], np.arange(len(self.first) + 1))
-        for batch in map(unpacked, holders):
-            number, offset, count, holder = (column.to_numpy() for column in batch.columns)
+        found = [numbers(holders.field(name), kind)[0] for name, kind in FOUND.items()]
+        for part in range(0, len(found[0]), 1 << 16):
+            number, offset, count, holder = (column[part:part + (1 << 16)] for column in found)
             times = bounds[number + 1] - bounds[number]
             which = np.repeat(np.arange(len(number)), times)
             own = order[np.arange(len(which)) - np.repeat(np.cumsum(times) - times, times) + bounds[number][which]]
             later = self.doc[own] > holder[which]
             remove(self.start[own[later]] + offset[which[later]], count[which[later]])
-        return np.cumsum(change[:-1]) > 0
+        return np.cumsum(change, dtype=np.int32, out=change)[:-1] > 0
 
 
 def before(data: np.ndarray, prefix: np.ndarray, a: np.ndarray, b: np.ndarray, known: int) -> tuple[np.ndarray, np.ndarray]:
@@ -213,9 +234,8 @@ def neighbours(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, bool]:
     return same, ordered
 
 
-def sort_suffixes(data: np.ndarray, at: np.ndarray) -> np.ndarray:
+def sort_suffixes(data: np.ndarray, prefix: np.ndarray, at: np.ndarray) -> np.ndarray:
     """The suffixes at ``at`` in order of their first LENGTH bytes: 16 bytes as numbers, then mergesort of ties."""
-    prefix = prefix_hashes(data)
     one, two = leading(data, at), leading(data, at + 8)
     order = np.lexsort((two, one))
     at, one, two = at[order], one[order], two[order]
@@ -237,7 +257,7 @@ def sort_suffixes(data: np.ndarray, at: np.ndarray) -> np.ndarray:
         while len(looking):
             middle = (low[looking] + high[looking]) // 2
             other = at[begin[tied[looking]] + middle]
-            less, equal = before(data, prefix, other, at[tied[looking]], PIECE)
+            less, equal = before(data, prefix, other, at[tied[looking]], 16)
             less |= equal & ~left[looking]
             low[looking[less]] = middle[less] + 1
             high[looking[~less]] = middle[~less]
@@ -257,11 +277,21 @@ def first_holders(data: np.ndarray, offsets: np.ndarray, docs: np.ndarray) -> np
     if len(data) < LENGTH:
         return holder
     every = np.flatnonzero(text[:len(data) - LENGTH + 1] == text[LENGTH - 1:])
-    at = sort_suffixes(data, every)
+    holder[every] = docs[text[every]]
+    # Passages whose hash occurs once have no equal; of those with one hash, one is sorted for all.
+    prefix = prefix_hashes(data)
+    _, one, back, times = np.unique(span_hashes(prefix, every, every + LENGTH),
+                                    return_index=True, return_inverse=True, return_counts=True)
+    one, again = every[one], times[back] > 1
+    every = every[again]
+    if not len(every):
+        return holder
+    at = sort_suffixes(data, prefix, one[times > 1])
+    rank = np.zeros(len(data), np.int64)
+    rank[at] = np.arange(len(at))
+    at = every[np.argsort(rank[one[back[again]]], kind="stable")]
     same, ordered = neighbours(data, at)
-    found = np.zeros(len(data), bool)
-    found[at] = True
-    if not ordered or found.sum() < len(every):
+    if not ordered:
         # Different passages with one hash can part equal ones or take their place: sort by the bytes themselves.
         at = every[np.lexsort([leading(data, every + step) for step in reversed(STEPS)])]
         same, _ = neighbours(data, at)
@@ -272,15 +302,26 @@ def first_holders(data: np.ndarray, offsets: np.ndarray, docs: np.ndarray) -> np
 
 def find_holders(table: pa.Table) -> pa.Table:
     """For one bucket: the passages of each pack that a smaller document outside it holds."""
-    batches = [unpacked(x) for x in table["texts"].to_pylist()]
-    both = pa.Table.from_batches(batches).combine_chunks()
-    codes = both["text"].combine_chunks().dictionary_encode()
+    (doc, rows), (piece, _), (lengths, _) = (
+        numbers(table[name], kind) for name, kind in (("docs", "<i8"), ("pieces", "<u4"), ("lengths", "<i4")))
+    whole = b"".join(zstandard.decompress(x) for x in table["text"].to_pylist())
+    text = binary(np.frombuffer(whole, np.uint8), np.append(0, np.cumsum(lengths, dtype=np.int64)))
+    codes = text.dictionary_encode()
     code = codes.indices.to_numpy()
-    doc = both["doc"].to_numpy()
-    smallest = np.full(len(codes.dictionary), NO_ID)
+    # Equal passages have the same smallest piece, so texts are sorted by piece and taken a few pieces at a time.
+    piece_of = np.empty(len(codes.dictionary), np.uint32)
+    piece_of[code] = piece
+    order = np.argsort(piece_of, kind="stable")
+    place = np.empty(len(order), np.int64)
+    place[order] = np.arange(len(order))
+    code, piece_of = place[code], piece_of[order]
+    smallest = np.full(len(order), NO_ID)
     np.minimum.at(smallest, code, doc)
-    data, offsets = text_bytes(codes.dictionary)
-    holder = first_holders(data, offsets, smallest)
+    data, offsets = text_bytes(codes.dictionary.take(pa.array(order)))
+    new = np.flatnonzero(np.diff(piece_of.astype(np.int64), prepend=-1))
+    cuts = new[np.flatnonzero(np.diff(offsets[new] // SORTED_BYTES, prepend=-1))].tolist()
+    holder = np.concatenate([first_holders(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a], smallest[a:b])
+                             for a, b in zip(cuts, [*cuts[1:], len(order)])])
     # Runs of passages with one holder.
     cut = np.ones(len(data), bool)
     cut[1:] = holder[1:] != holder[:-1]
@@ -293,23 +334,23 @@ def find_holders(table: pa.Table) -> pa.Table:
     run = np.arange(len(which)) - np.repeat(np.cumsum(times) - times, times) + bounds[code][which]
     earlier = value[run] < doc[which]
     which, run = which[earlier], run[earlier]
-    number, offset = both["number"].to_numpy()[which], start[run] - offsets[code[which]]
-    pack = np.repeat(np.arange(len(batches)), [x.num_rows for x in batches])[which]
-    bounds = np.searchsorted(pack, np.arange(len(batches) + 1))
-    rows = [(name, packed(pa.RecordBatch.from_arrays(
-        [pa.array(x[a:b]) for x in (number, offset, count[run], value[run])], ["number", "offset", "count", "holder"])))
-        for name, a, b in zip(table["pack"].to_pylist(), bounds, bounds[1:]) if b > a]
-    return pa.table([pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1] for r in rows], pa.binary())],
-                    ["pack", "holders"])
+    row = np.repeat(np.arange(len(rows) - 1), np.diff(rows))[which]
+    number = table["first"].to_numpy()[row] + which - rows[row]
+    bounds = np.searchsorted(row, np.arange(len(rows)))
+    found = zip((number, start[run] - offsets[code[which]], count[run], value[run]), FOUND.values())
+    return pa.table([table["pack"], *(binary(x.astype(kind), bounds) for x, kind in found)], ["pack", *FOUND]).filter(
+        pa.array(np.diff(bounds) > 0))
 
 
 def find_shared(table: pa.Table) -> pa.Table:
     """For one bucket: the pieces of each pack that other packs hold too."""
-    lists = [np.frombuffer(x, "<u4") for x in table["pieces"].to_pylist()]
-    distinct, times = np.unique(np.concatenate(lists), return_counts=True)
-    shared = distinct[times > 1]
-    found = [np.intersect1d(x, shared, assume_unique=True).astype("<u4").tobytes() for x in lists]
-    return pa.table([table["bucket"], table["pack"], pa.array(found, pa.binary())], ["bucket", "pack", "pieces"])
+    pieces, bounds = numbers(table["pieces"], "<u4")
+    order = np.argsort(pieces, kind="stable")
+    same = pieces[order][1:] == pieces[order][:-1]
+    shared = np.zeros(len(pieces), bool)
+    shared[order[1:][same]] = shared[order[:-1][same]] = True
+    bounds = np.append(0, np.cumsum(shared))[bounds]
+    return pa.table([table["bucket"], table["pack"], binary(pieces[shared], bounds)], ["bucket", "pack", "pieces"])
 
 
 def remove_repeats(spark: SparkSession, docs: DataFrame, as_text: bool = False) -> DataFrame:
@@ -332,29 +373,28 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, as_text: bool = False)
 
     def list_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for number, data in zip(batch.column("pack").to_pylist(), batch.column("data")):
-                rows = list(Pack(unpacked(data.as_py()), buckets).piece_lists())
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([r[0] for r in rows], pa.int64()), pa.array([number] * len(rows), pa.int64()),
-                     pa.array([r[1] for r in rows], pa.binary())], ["bucket", "pack", "pieces"])
+            for number, data in zip(batch.column("pack"), batch.column("data")):
+                bucket, pieces = Pack(unpacked(data.as_py()), buckets).piece_lists()
+                yield pa.RecordBatch.from_arrays([bucket, pa.repeat(number, len(bucket)), pieces], ["bucket", "pack", "pieces"])
 
-    def opened(batch: pa.RecordBatch) -> Iterator[tuple[dict, Pack]]:
+    def opened(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, Pack]]:
         for i in range(batch.num_rows):
-            row = batch.slice(i, 1).to_pylist()[0]
-            pack = Pack(unpacked(row["data"]), buckets)
-            pack.repeated([(x["bucket"], x["pieces"]) for x in row["shared"] or []])
+            row = batch.slice(i, 1)
+            pack = Pack(unpacked(row.column("data")[0].as_py()), buckets)
+            pack.repeated(row.column("shared").flatten())
             yield row, pack
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, pack in opened(batch):
-                for bucket, texts in pack.texts():
-                    yield pa.RecordBatch.from_pydict({"bucket": [bucket], "pack": [row["pack"]], "texts": [texts]})
+                bucket, *texts = pack.texts()
+                yield pa.RecordBatch.from_arrays([bucket, pa.repeat(row.column("pack")[0], len(bucket)), *texts],
+                                                 ["bucket", "pack", "first", "docs", "pieces", "lengths", "text"])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, pack in opened(batch):
-                gone = pack.removed(row["holders"] or [])
+                gone = pack.removed(row.column("holders").flatten())
                 offsets = pack.offsets
                 total = np.append(0, np.cumsum(gone))
                 begins = gone.copy()
@@ -378,9 +418,10 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, as_text: bool = False)
               .groupBy("pack").agg(F.collect_list(F.struct("bucket", "pieces")).alias("shared")))
     shared.write.parquet(f"{folder}/shared")
     packs = packs.join(spark.read.parquet(f"{folder}/shared"), "pack", "left")
-    holders = (packs.mapInArrow(send, "bucket long, pack long, texts binary").groupBy("bucket")
-               .applyInArrow(find_holders, "pack long, holders binary")
-               .groupBy("pack").agg(F.collect_list("holders").alias("holders")))
+    texts = "bucket long, pack long, first long, docs binary, pieces binary, lengths binary, text binary"
+    holders = (packs.mapInArrow(send, texts).groupBy("bucket")
+               .applyInArrow(find_holders, ", ".join(["pack long", *(f"{name} binary" for name in FOUND)]))
+               .groupBy("pack").agg(F.collect_list(F.struct(*FOUND)).alias("holders")))
     out = T.StructType([*docs.schema.fields, T.StructField("kept", T.StringType() if as_text else T.BinaryType()),
                         *(T.StructField(name, T.LongType()) for name in ("n_bytes", "n_removed", "n_spans"))])
     return packs.join(holders, "pack", "left").mapInArrow(cut, out)

@@ -123,6 +123,42 @@ def test_repeated_passages_match_brute_force(spark, monkeypatch):
         assert (got[i].n_bytes, got[i].n_removed) == (len(data), gone.sum())
 
 
+def made_up_digits(seed: int, n: int) -> str:
+    return "".join(map(str, np.random.default_rng(seed).integers(0, 10, n)))
+
+
+def test_only_repeated_passages_are_sorted(monkeypatch):
+    # Made-up texts: each has digits of its own around one common passage.
+    common = " a passage that every one of these documents holds somewhere in it "
+    texts = [made_up_digits(i, 60) + common + made_up_digits(i + 1000, 60) for i in range(300)]
+    taken = []
+    sort = suffixes.sort_suffixes
+    monkeypatch.setattr(suffixes, "sort_suffixes", lambda *args: taken.append(len(args[-1])) or sort(*args))
+    data, offsets = suffixes.text_bytes(pa.array(texts))
+    holder = suffixes.first_holders(data, offsets, np.arange(300))
+    assert holder[offsets[:-1] + 60].tolist() == [0] * 300
+    assert sum(taken) < 1000  # of about 41,000 passages
+
+
+def test_a_bucket_is_sorted_in_parts(monkeypatch):
+    # Made-up texts of digits; two packs hold each.
+    texts = [made_up_digits(i, 2000) for i in range(40)]
+    packs = [suffixes.Pack(pa.RecordBatch.from_pydict({"doc_id": range(first, first + 40), "text": texts}), 1) for first in (0, 40)]
+    rows = []
+    for number, pack in enumerate(packs):
+        pack.repeated(pa.StructArray.from_arrays(pack.piece_lists(), ["bucket", "pieces"]))
+        _, *columns = pack.texts()
+        rows.append(pa.table([pa.array([number]), *columns], ["pack", "first", "docs", "pieces", "lengths", "text"]))
+    sizes = []
+    find = suffixes.first_holders
+    monkeypatch.setattr(suffixes, "SORTED_BYTES", 4000)
+    monkeypatch.setattr(suffixes, "first_holders", lambda data, *rest: sizes.append(len(data)) or find(data, *rest))
+    found = suffixes.find_holders(pa.concat_tables(rows))
+    assert found["pack"].to_pylist() == [1]
+    assert packs[1].removed(found.select(list(suffixes.FOUND)).to_struct_array().combine_chunks()).all()
+    assert len(sizes) > 20 and max(sizes) < 10_000
+
+
 def test_passages_with_one_hash(spark):
     # Made-up passages: 17 bytes differ so that the polynomial hashes agree.
     apart = [7, 3, 4, 6, -4, -3, 0, 0, 1, -4, -4, 6, -3, -5, -5, 2, 3]
