@@ -41,9 +41,9 @@ LENGTH = 50
 #: Where eight bytes are read at a time to compare whole passages.
 STEPS = (*range(0, LENGTH - 8, 8), LENGTH - 8)
 PIECE = 24
-PACK_BYTES = 4 << 20
+PACK_BYTES = 2 << 20
 #: Text of all packs for each bucket; about a third of it or less arrives there.
-BUCKET_BYTES = 3 << 20
+BUCKET_BYTES = 6 << 20
 #: Text of a bucket that is sorted at once.
 SORTED_BYTES = 512 << 10
 CACHED_BYTES = 128 << 10
@@ -179,8 +179,8 @@ class Pack:
         order = np.argsort(self.number, kind="stable")
         bounds = np.searchsorted(self.number[order], np.arange(len(self.first) + 1))
         found = [numbers(holders.field(name), kind)[0] for name, kind in FOUND.items()]
-        for part in range(0, len(found[0]), 1 << 16):
-            number, offset, count, holder = (column[part:part + (1 << 16)] for column in found)
+        for part in range(0, len(found[0]), 4096):  # a stretch can stand in many places
+            number, offset, count, holder = (column[part:part + 4096] for column in found)
             times = bounds[number + 1] - bounds[number]
             which = np.repeat(np.arange(len(number)), times)
             own = order[np.arange(len(which)) - np.repeat(np.cumsum(times) - times, times) + bounds[number][which]]
@@ -396,19 +396,18 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, as_text: bool = False)
             for row, pack in opened(batch):
                 gone = pack.removed(row.column("holders").flatten())
                 offsets = pack.offsets
-                total = np.append(0, np.cumsum(gone))
                 begins = gone.copy()
                 begins[1:] &= ~gone[:-1]
                 first = offsets[:-1][np.diff(offsets) > 0]
                 begins[first] = gone[first]
-                spans = np.append(0, np.cumsum(begins))
-                left = offsets - total[offsets]
+                total, spans = (np.searchsorted(np.flatnonzero(x), offsets) for x in (gone, begins))
+                left = offsets - total
                 kept = pa.LargeBinaryArray.from_buffers(
                     pa.large_binary(), len(offsets) - 1,
                     [None, pa.py_buffer(left.tobytes()), pa.py_buffer(pack.data[~gone].tobytes())]).cast(pa.binary())
                 if as_text:
                     kept = pa.array([x.decode("utf-8", "ignore") for x in kept.to_pylist()], pa.string())
-                columns = [kept, *(pa.array(np.diff(x)) for x in (offsets, total[offsets], spans[offsets]))]
+                columns = [kept, *(pa.array(np.diff(x)) for x in (offsets, total, spans))]
                 yield pa.RecordBatch.from_arrays([*pack.batch.columns, *columns], out.fieldNames())
 
     docs.mapInArrow(store, "pack long, data binary").write.parquet(f"{folder}/packs")
