@@ -26,6 +26,8 @@ from obsflow.llm.wordtokens import encode_column
 
 MAGIC = b"RANKIDS1"
 IDS_PER_FILE = 8_000_000
+#: Smaller ids, as those of a vocabulary are, are counted in a table; others are sorted.
+COUNTED_IDS = 1 << 20
 #: Stands for a missing document id in a file.
 NO_ID = -(1 << 63)
 #: For each control byte, the lengths of the four ranks it describes.
@@ -35,10 +37,15 @@ LENGTHS = np.array([[(control >> shift & 3) + 1 for shift in (0, 2, 4, 6)] for c
 def pack_ids(doc_ids: list[int | None], ids: list[bytes]) -> list[bytes]:
     """The parts of one file; ``ids`` holds each document's ids as unsigned 32-bit integers."""
     flat = np.frombuffer(b"".join(ids), "<u4")
-    distinct, place, count = np.unique(flat, return_inverse=True, return_counts=True)
-    order = np.argsort(-count, kind="stable")
-    rank = np.empty(len(order), np.uint32)
-    rank[order] = np.arange(len(order), dtype=np.uint32)
+    if flat.max(initial=0) < COUNTED_IDS:
+        place, count = flat, np.bincount(flat)
+        distinct = np.flatnonzero(count)
+    else:
+        distinct, place, count = np.unique(flat, return_inverse=True, return_counts=True)
+    used = np.flatnonzero(count)
+    order = np.argsort(-count[used], kind="stable")
+    rank = np.empty(len(count), np.uint32)
+    rank[used[order]] = np.arange(len(order), dtype=np.uint32)
     ranks = rank[place]
     size = 1 + (ranks > 0xFF).astype(np.uint8) + (ranks > 0xFFFF) + (ranks > 0xFFFFFF)
     codes = np.zeros(-(-len(size) // 4) * 4, np.uint8)

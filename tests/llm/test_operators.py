@@ -39,6 +39,19 @@ def expected_ids(text, end):
     return np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, end], "<u4").tobytes()
 
 
+def test_vocabulary_ids_are_counted_without_sorting(monkeypatch):
+    ids = [np.array(x, "<u4").tobytes() for x in ([5, 7, 7, 300, 2], [7, 5, 2])]
+    monkeypatch.setattr(tokenfiles, "COUNTED_IDS", 0, raising=False)
+    expected = tokenfiles.pack_ids([1, None], ids)
+    monkeypatch.undo()
+
+    def refused(*args, **kwargs):
+        raise AssertionError("ids were sorted")
+
+    monkeypatch.setattr(np, "unique", refused)
+    assert tokenfiles.pack_ids([1, None], ids) == expected
+
+
 def test_token_files_round_trip(spark, docs):
     folder = workspace(spark, "test-ids")
     tokenfiles.write_token_files(docs, folder, wordtokens.tokenizer_path(), 2, ids_per_file=500)
