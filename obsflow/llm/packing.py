@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import batched
 
 import pyarrow as pa
 from pyspark import TaskContext
@@ -16,6 +17,8 @@ from obsflow.llm.wordtokens import encode_column
 WINDOW = 2048
 #: Remainders that a task gathers before it fills windows from them.
 POOL = 8192
+#: Rows that a task returns at once, so that it never holds all pieces of its pool twice.
+ROWS = 512
 SCHEMA = ("doc_id long, start long, length long, ids binary, doc_tokens long, "
           "sequence_id long, offset long")
 
@@ -101,30 +104,25 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int, window: int = WINDOW, poo
     rows are packed each, and an empty table gives no rows.
     """
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         packer = Packer(window, TaskContext.get().partitionId() << 32)
-
-        def rows(placed: list[tuple]) -> pa.RecordBatch:
-            columns = list(zip(*placed))
-            kinds = [pa.int64()] * 3 + [pa.binary()] + [pa.int64()] * 3
-            return pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(columns, kinds)], names)
-
         for batch in slices(batches, "text"):
-            out: list[tuple] = []
             for doc_id, ids in zip(batch.column("doc_id").to_pylist(),
                                    encode_column(tokenizer, batch.column("text"), end_id)):
                 n = len(ids) // 4
                 whole = n - n % window
                 for start in range(0, whole, window):
-                    out += packer.place([(doc_id, start, ids[4 * start:4 * (start + window)], n)])
+                    yield from packer.place([(doc_id, start, ids[4 * start:4 * (start + window)], n)])
                 if n > whole:
                     packer.add((doc_id, whole, ids[4 * whole:], n))
             if packer.held > pool:
-                out += packer.fill(pool // 2)
-            if out:
-                yield rows(out)
-        if out := list(packer.fill(0)):
-            yield rows(out)
+                yield from packer.fill(pool // 2)
+        yield from packer.fill(0)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in batched(placed(batches), ROWS):
+            yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows), kinds)], names)
 
+    kinds = [pa.int64()] * 3 + [pa.binary()] + [pa.int64()] * 3
     names = [part.split()[0] for part in SCHEMA.split(", ")]
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, SCHEMA)

@@ -383,6 +383,7 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, as_text: bool = False)
             pack = Pack(unpacked(row.column("data")[0].as_py()), buckets)
             pack.repeated(row.column("shared").flatten())
             yield row, pack
+            pa.default_memory_pool().release_unused()  # workers live on between tasks
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -31,7 +31,10 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def slices(batches: Iterable[pa.RecordBatch], column: str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches between rows so that each slice holds about ``size`` bytes of text, or one longer row."""
+    """Cut batches between rows so that each slice holds about ``size`` bytes of text, or one longer row.
+
+    After each slice, memory that Arrow keeps from earlier batches goes back to the system: workers live on between tasks.
+    """
     for batch in batches:
         if not batch.num_rows:
             continue
@@ -40,6 +43,7 @@ def slices(batches: Iterable[pa.RecordBatch], column: str, size: int = SLICE_BYT
         starts = np.flatnonzero(np.diff(group, prepend=-1)).tolist()
         for first, end in zip(starts, [*starts[1:], batch.num_rows]):
             yield batch.slice(first, end - first)
+            pa.default_memory_pool().release_unused()
 
 
 _held: list[np.ndarray] = []

@@ -21,6 +21,8 @@ PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 PRINTED = np.array([byte not in SPACES for byte in range(256)], np.uint8)
 LETTERS = np.array([chr(byte).isascii() and chr(byte).isalpha() for byte in range(256)])
 MARKS = np.array([chr(byte) in ".," for byte in range(256)])
+#: Distinct words that a worker remembers; more of them take memory and save little time.
+KEPT_WORDS = 400_000
 
 
 def tokenizer_path(folder: str | None = None) -> str:
@@ -46,7 +48,7 @@ class WordTokens:
         self.ends = np.zeros(self.library.get_vocab_size(), bool)  # ids of pieces that end a word
         for piece, i in self.library.get_vocab().items():
             self.ends[i] = piece.endswith("</w>")
-        self.table = WordTable(self.encode_words, [np.uint32])
+        self.table = WordTable(self.encode_words, [np.uint32], limit=KEPT_WORDS)
 
     def encode_words(self, words: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
         """Ids of distinct words. Those of ASCII letters go to the library many at once, as one text, which is faster."""

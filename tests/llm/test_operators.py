@@ -1,6 +1,7 @@
 """Operators for training data against brute force on small rows made up for the tests."""
 
 import io
+import itertools
 import random
 from collections import Counter
 
@@ -13,7 +14,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from obsflow.llm import (bagminhash, chains, maxscore, packing, pieces, polytope, resampling, suffixes, tokenfiles, warc,
                          wordtokens)
-from obsflow.llm.texts import span_hashes
+from obsflow.llm.texts import span_hashes, text_bytes
 from obsflow.session import workspace
 
 WORDS = "stars rise over the quiet dome while seeing improves, and a camera counts photons. Ünïted é it's 42".split(" ")
@@ -68,6 +69,16 @@ def test_wide_ranks_round_trip():
     assert (back == ids).all() and counts.tolist() == [70_000, 0] and doc_ids.tolist() == [tokenfiles.NO_ID, 7]
 
 
+def test_encoder_forgets_words_before_they_fill_memory():
+    """Made-up words of four letters, more than a worker may remember."""
+    words = ["".join(letters) for letters in itertools.product("abcdefghijklmnopqrstuvwxyz", repeat=4)][:420_000]
+    encoder = wordtokens.WordTokens(wordtokens.tokenizer_path())
+    for text in (" ".join(words), "quiet dome"):
+        ids, _ = encoder.encode(*text_bytes(pa.array([text])))
+    assert encoder.table.kept <= 400_000
+    assert ids.tolist() + [1] == np.frombuffer(expected_ids("quiet dome", 1), "<u4").tolist()
+
+
 def test_packing_holds_every_id_once(docs):
     rows = packing.pack(docs, wordtokens.tokenizer_path(), 1, window=256, pool=8).collect()
     parts, sequences = {}, {}
